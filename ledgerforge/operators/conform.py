@@ -45,7 +45,10 @@ def clean_agencies(raw: DataFrame) -> DataFrame:
 
     Repeated rows and repeated codes are kept: a code on two rows attributes a sale twice.
     """
-    return raw.dropna(how="any", subset=AGENCY_COLUMNS).select(
+    complete = None
+    for c in AGENCY_COLUMNS:
+        complete = F.col(c).isNotNull() if complete is None else complete & F.col(c).isNotNull()
+    return raw.where(complete).select(
         [strip_controls(F.col(c)).alias(c) for c in AGENCY_COLUMNS]
     )
 
@@ -114,6 +117,7 @@ def type_billing_export(raw: DataFrame, tag: str) -> DataFrame:
         parse_amount(F.col("MONTANT_HT")).alias("MONTANT_HT"),
         "RESPONSABLE_VENTE",
         "CONTACT_CLIENT",
+        *_extras(raw),
     )
     return drop_malformed(typed, ["DATE_VENTE", "MONTANT_TTC", "MONTANT_HT"])
 
@@ -132,13 +136,20 @@ def type_wallet_export(raw: DataFrame) -> DataFrame:
         parse_amount(F.col("MONTANT_HT")).alias("MONTANT_HT"),
         "RESPONSABLE_VENTE",
         "CONTACT_CLIENT",
+        *_extras(raw),
     )
     return drop_malformed(typed, ["DATE_VENTE", "MONTANT_TTC", "MONTANT_HT"])
 
 
 def drop_malformed(df: DataFrame, required: list[str]) -> DataFrame:
-    """Drop rows where a converted column came out NULL (the conversion failed)."""
-    return df.dropna(how="any", subset=required)
+    """Drop rows where a converted column came out NULL (the conversion failed).
+
+    An explicit NULL test: ``dropna`` would also drop NaN, which is a valid amount.
+    """
+    keep = None
+    for c in required:
+        keep = F.col(c).isNotNull() if keep is None else keep & F.col(c).isNotNull()
+    return df.where(keep)
 
 
 # ---------------------------------------------------------------- ledger layout

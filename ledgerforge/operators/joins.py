@@ -56,15 +56,38 @@ def sized_join(
     cond = F.col(_KEY) == F.col(right_key)
     if fits(right, max_broadcast_rows):
         return probe.join(F.broadcast(right), cond, how).drop(_KEY)
+    # Shuffle path.  NULL keys match nothing; in a left join they would all hash to one
+    # task, so they skip the shuffle and get their NULL right-hand columns directly.
+    null_part = None
+    if how == "left":
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+        null_part = probe.where(F.col(_KEY).isNull()).select("*", *nulls)
+    probe = probe.where(F.col(_KEY).isNotNull())
     hot = hot_keys(probe, _KEY, hot_share, hot_min_rows)
-    if not hot:
-        return probe.join(right, cond, how).drop(_KEY)
     is_hot = F.col(_KEY).isin(hot)
     right_hot = right.where(F.col(right_key).isin(hot))
-    if not fits(right_hot, max_broadcast_rows):
-        # The hot keys' own rows are too many to broadcast; leave the split to AQE.
-        return probe.join(right, cond, how).drop(_KEY)
-    hot_part = probe.where(is_hot).join(F.broadcast(right_hot), cond, how)
-    cold_probe = probe.where(~is_hot | F.col(_KEY).isNull())
-    cold_part = cold_probe.join(right.where(~F.col(right_key).isin(hot)), cond, how)
-    return hot_part.unionByName(cold_part).drop(_KEY)
+    if not hot or not fits(right_hot, max_broadcast_rows):
+        # No hot key, or its own rows are too many to broadcast: AQE splits skewed partitions.
+        joined = probe.join(right, cond, how)
+    else:
+        hot_part = probe.where(is_hot).join(F.broadcast(right_hot), cond, how)
+        cold_part = probe.where(~is_hot).join(right.where(~F.col(right_key).isin(hot)), cond, how)
+        joined = hot_part.unionByName(cold_part)
+    if null_part is not None:
+        joined = joined.unionByName(null_part)
+    return joined.drop(_KEY)
+
+
+def restrict_to_keys(
+    big: DataFrame, big_key: str, small: DataFrame, small_key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Rows of ``big`` whose key occurs in ``small`` (left semi join), when that helps.
+
+    Used before an outer join whose preserved side is small: the distinct keys are
+    broadcast and ``big`` is cut down map-side instead of shuffled whole.  When the
+    keys are too many to broadcast, ``big`` is returned unchanged.
+    """
+    keys = small.select(F.col(small_key).alias(big_key)).where(F.col(big_key).isNotNull()).distinct()
+    if not fits(keys, max_broadcast_rows):
+        return big
+    return big.join(F.broadcast(keys), big_key, "left_semi")

@@ -1,0 +1,10 @@
+WITH $with_views
+SELECT strftime($run_day, '%Y%m%d') AS DATE_VENTE, g.BASE_ORG AS CANAL, g.BASE_ORG AS TYPE_CANAL,
+       g.GROUPEMENT, x.CODE_LIBELLE AS CODE_ENTITE, x.LIBELLE_AGENCE AS LIBELLE_ENTITE, x.MODE_ACCES, x.ACTION,
+       x.CODE_EQUIPEMENT, x.LIBELLE_EQUIPEMENT, CAST(x.MONTANT_TTC AS DOUBLE) AS MONTANT_TTC,
+       CAST(x.MONTANT_HT AS DOUBLE) AS MONTANT_HT, x.RESPONSABLE_VENTE, x.CONTACT_CLIENT,
+       '' AS LONGITUDE, '' AS LATITUDE, '' AS UA, '' AS DEPARTEMENT, '' AS ZONE, '' AS REGION, '' AS DISTRICT,
+       g.PARTENAIRE AS ZONE_COMMERCIALE, '' AS REGION_OCI
+FROM billing_day_extract_rows x
+  LEFT JOIN clean_agencies g ON g.CODE_ENTITE = trim(x.CODE_LIBELLE, ' ')
+WHERE x.MONTANT_HT IS NOT NULL AND x.MONTANT_TTC IS NOT NULL

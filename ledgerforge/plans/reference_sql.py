@@ -44,16 +44,21 @@ def available() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql") and not f.startswith("_"))
 
 
-def load(name: str, day: dt.date = DEFAULT_RUN_DAY, params: FeedParams = DEFAULT_PARAMS) -> str:
-    """The reference SQL of job ``name`` with parameters filled in.
+def render(sql: str, day: dt.date = DEFAULT_RUN_DAY, params: FeedParams = DEFAULT_PARAMS) -> str:
+    """Fill the parameters of a reference SQL text.
 
-    Shared definitions live in ``_*.sql`` files and are prepended as ``WITH`` clauses
-    when the query names them as ``$with_<part>``.
+    Shared definitions live in ``_*.sql`` files and are spliced in as ``WITH`` clauses
+    where the text names them as ``$with_<part>``.
     """
     values = parameters(day, params)
     for f in os.listdir(_HERE):
         if f.startswith("_") and f.endswith(".sql"):
             with open(os.path.join(_HERE, f), encoding="utf-8") as fh:
                 values["with_" + f[1:-4]] = Template(fh.read()).substitute(values).strip()
+    return Template(sql).substitute(values)
+
+
+def load(name: str, day: dt.date = DEFAULT_RUN_DAY, params: FeedParams = DEFAULT_PARAMS) -> str:
+    """The reference SQL of job ``name`` with parameters filled in."""
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
-        return Template(fh.read()).substitute(values)
+        return render(fh.read(), day, params)
