@@ -1,0 +1,5 @@
+WITH $with_views
+SELECT product_bill_id, catalog_id, unit_price, count(*) AS COPIES, count(DISTINCT transaction_id) AS PAYMENTS,
+       count(DISTINCT CASE WHEN customer_id IS NOT NULL AND ccseq IS NOT NULL THEN (customer_id, ccseq) END) AS CONTACTS,
+       CAST(unit_price * (count(*) - 1) AS DECIMAL(38,2)) AS EXTRA_HT
+FROM bill_day_chain GROUP BY 1, 2, 3 HAVING count(*) > 1
