@@ -63,6 +63,10 @@ def sized_join(
         nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
         null_part = probe.where(F.col(_KEY).isNull()).select("*", *nulls)
     probe = probe.where(F.col(_KEY).isNotNull())
+    if probe.isStreaming:
+        # A stream cannot be counted ahead of time; AQE splits skew inside each micro-batch.
+        joined = probe.join(right, cond, how)
+        return (joined.unionByName(null_part) if null_part is not None else joined).drop(_KEY)
     hot = hot_keys(probe, _KEY, hot_share, hot_min_rows)
     is_hot = F.col(_KEY).isin(hot)
     right_hot = right.where(F.col(right_key).isin(hot))

@@ -25,7 +25,7 @@ SEPARATOR = ";"
 # Read-side marker for "unquoted empty field".  Spark maps both an unquoted empty field
 # and a quoted "" to the null marker when it is '', so a marker that never occurs in
 # text keeps "" as ''.
-_NULL_MARKER = "\u0000"
+NULL_MARKER = "\u0000"
 
 
 def _reader(spark: SparkSession, schema: StructType, multiline: bool):
@@ -36,7 +36,7 @@ def _reader(spark: SparkSession, schema: StructType, multiline: bool):
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", _NULL_MARKER)
+        .option("nullValue", NULL_MARKER)
         .option("multiLine", multiline)
         .option("mode", "PERMISSIVE")
     )
