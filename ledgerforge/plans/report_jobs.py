@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerforge.operators import quality, renewals, reports
 from ledgerforge.params import DEFAULT_PARAMS, DEFAULT_RUN_DAY, HISTORY_FIRST_DAY, HISTORY_LAST_DAY, FeedParams
@@ -170,3 +171,35 @@ def ledger_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
     return backfill.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+
+
+# ---------------------------------------------------------------- identities and forecasts
+
+
+def outlet_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address-book parties grouped into outlets: linked by equal resolved code or equal normalised name."""
+    from ledgerforge.functions.text import normalize_name, resolve_entity_code
+    from ledgerforge.operators.components import connected_components, with_component_size
+    from ledgerforge.sources.tables import workspace
+
+    workspace(spark, "components")  # makes sure the session has a shared checkpoint folder
+    book = read_table(spark, tables_dir, "address_book")
+    nodes = book.select(F.col("ABAN8").alias("node"))
+    code = resolve_entity_code(F.col("ABALKY"), F.col("ABALPH"))
+    name = normalize_name(F.col("ABALPH"))
+    edges = book.select(F.col("ABAN8").alias("node"), F.concat(F.lit("code:"), code).alias("key")).unionByName(
+        book.select(F.col("ABAN8").alias("node"), F.concat(F.lit("name:"), name).alias("key"))
+    )
+    parts = with_component_size(connected_components(nodes, edges))
+    return parts.select(
+        F.col("node").alias("ABAN8"), F.col("component").alias("COMPONENT"), F.col("size").alias("SIZE")
+    )
+
+
+def agency_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each outlet's gross forecast for the month after the published history, from its monthly trend."""
+    from ledgerforge.operators.forecast import trend_forecast
+
+    monthly = reports.monthly_outlet_gross(published_history(spark, tables_dir))
+    last_month = monthly.agg(F.max("MONTH")).first()[0]
+    return trend_forecast(monthly, last_month)
