@@ -195,7 +195,7 @@ def billing_day_extract_job(
     return extract_billing(BillingTables.read(spark, tables_dir), run_day, params)
 
 
-def billing_chain_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def billing_chain_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole billing chain, read from a tables folder."""
     return billing_chain(BillingTables.read(spark, tables_dir))
 
