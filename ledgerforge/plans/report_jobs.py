@@ -203,3 +203,14 @@ def agency_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     monthly = reports.monthly_outlet_gross(published_history(spark, tables_dir))
     last_month = monthly.agg(F.max("MONTH")).first()[0]
     return trend_forecast(monthly, last_month)
+
+
+def wallet_renewal_churn(spark: SparkSession, tables_dir: str, params: FeedParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each renewing subscriber's chance of not renewing within the month after the last data day."""
+    from ledgerforge.operators.churn import churn_scores, renewal_days
+    from ledgerforge.operators.filters import keep_merchant
+
+    rows = keep_merchant(_wallet(spark, tables_dir), params.merchant).where(F.col("SENDER_MSISDN").isNotNull())
+    days = renewal_days(rows)
+    as_of = days.agg(F.max("DAY")).first()[0]
+    return churn_scores(days, as_of)

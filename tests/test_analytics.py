@@ -128,3 +128,25 @@ def test_renewal_gaps_follow_each_subscriber(spark):
     senders = gaps.select("SENDER_MSISDN").distinct().count()
     assert firsts == senders
     assert gaps.where(F.col("GAP_SECONDS") < 0).count() == 0
+
+
+def test_churn_model_beats_chance_on_a_later_cutoff(spark):
+    import datetime as dt
+    import os
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from ledgerforge.operators import churn
+    from ledgerforge.operators.filters import keep_merchant
+    from tests.conftest import DATA_DIR
+
+    wallet = spark.read.parquet(os.path.join(DATA_DIR, "sf0.01", "wallet_txn.parquet"))
+    days = churn.renewal_days(keep_merchant(wallet, "0990100000").where(F.col("SENDER_MSISDN").isNotNull()))
+    last = days.agg(F.max("DAY")).first()[0]
+    held_out = last - dt.timedelta(days=30)
+    model = churn.fit(churn.labelled(days, held_out - dt.timedelta(days=30)))
+    scored = model.transform(churn.labelled(days, held_out))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+    assert auc > 0.55
+    scores = churn.churn_scores(days, last).agg(F.min("CHURN_SCORE"), F.max("CHURN_SCORE")).first()
+    assert 0.0 <= scores[0] <= scores[1] <= 1.0
