@@ -1,10 +1,12 @@
-"""Connected components of a node-key graph by iterative label propagation.
+"""Connected components of a node-key graph by label propagation with pointer jumping.
 
 Nodes sharing a key are linked; components are the transitive closure.  Each round
-takes, per key, the smallest label of its nodes (an aggregation, combined map-side)
-and gives each node the smallest label among its keys.  Labels only decrease, and
-the loop stops when no label changes.  Lineage is cut with reliable checkpoints in
-the session's shared checkpoint folder, so a lost executor never replays the rounds.
+(1) takes, per key, the smallest label of its nodes (an aggregation, combined
+map-side) and gives each node the smallest label among its keys, then (2) lets each
+node adopt its label's own label (pointer jumping), which shortens label chains
+geometrically.  Labels only decrease; the loop stops when none changes.  Lineage is
+cut every round with reliable checkpoints in the session's shared checkpoint
+folder, so a lost executor never replays earlier rounds.
 """
 
 from __future__ import annotations
@@ -12,40 +14,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerforge.operators.joins import sized_join
+from ledgerforge.operators.joins import MAX_BROADCAST_ROWS, fits, sized_join
 
-# Rounds between checkpoints of the labels.
-CHECKPOINT_EVERY = 1
 
+def _joiner(rows_fit: bool):
+    """Join against a per-round table whose size bound was proven once up front."""
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    def join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str) -> DataFrame:
+        if rows_fit:
+            return left.join(F.broadcast(right), F.col(left_key) == F.col(right_key), how)
+        return sized_join(left, right, F.col(left_key), right_key, how=how)
+
+    return join
+
+
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, max_rounds: int = 200, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """``nodes(node)`` and ``edges(node, key)`` -> ``(node, component)``, the component's smallest node.
 
     A node without edges is its own component.  Raises if ``max_rounds`` pass
     without convergence.
     """
-    labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    edges = edges.select("node", "key").where(F.col("key").isNotNull()).distinct()
-    labels = labels.checkpoint()
+    edges = edges.select("node", "key").where(F.col("key").isNotNull()).distinct().checkpoint()
+    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    # Per-key labels have one row per distinct key, labels one row per node: both
+    # bounds are fixed for the whole loop, so they are checked once.
+    join_keys = _joiner(fits(edges.select("key").distinct(), max_broadcast_rows))
+    join_nodes = _joiner(fits(labels, max_broadcast_rows))
     for _ in range(max_rounds):
-        per_key = (
-            edges.join(labels, "node")
-            .groupBy("key")
-            .agg(F.min("label").alias("key_label"))
-            .withColumnRenamed("key", "k")
-        )
-        # A key shared by a large share of nodes is joined through a broadcast of its own row.
-        offered = sized_join(edges, per_key, F.col("key"), "k", how="inner")
+        per_key = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
+        offered = join_keys(edges, per_key.withColumnRenamed("key", "k"), "key", "k", "inner")
         best = offered.groupBy("node").agg(F.min("key_label").alias("offer"))
-        updated = (
-            labels.join(best, "node", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-            .checkpoint()
+        hop = labels.join(best, "node", "left").select(
+            "node",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("hop"),
         )
-        changed = updated.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label"))
-        done = changed.limit(1).count() == 0
-        labels = updated
-        if done:
+        parents = labels.select(F.col("node").alias("p"), F.col("label").alias("p_label"))
+        jumped = join_nodes(hop, parents, "hop", "p", "left")
+        updated = jumped.select(
+            "node", "old", F.least(F.col("hop"), F.coalesce(F.col("p_label"), F.col("hop"))).alias("label")
+        ).checkpoint()
+        labels = updated.select("node", "label")
+        if updated.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
