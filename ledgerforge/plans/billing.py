@@ -74,20 +74,21 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select([F.col(c).alias(prefix + c) for c in df.columns])
 
 
-def _chain_tail(head: DataFrame, t: BillingTables, restrict: bool) -> DataFrame:
+def _chain_tail(head: DataFrame, t: BillingTables, day_txn: DataFrame | None = None) -> DataFrame:
     """Outer-match rows carrying transaction columns to shop, customer and contact.
 
-    With ``restrict`` (a small head, such as one day), customers and contacts are first
-    cut down to the head's keys so they can be broadcast instead of shuffled.
+    Given the day's transactions (``day_txn``, prefixed ``t_``), customers and
+    contacts are first cut down to the keys those transactions can reach, so they
+    can be broadcast instead of shuffled.  The keys come from the cheap, pushed-down
+    transaction scan rather than from ``head``, so the head is computed once.
     """
     customer, contact = t.customer, t.contact
     entity = _prefixed(t.entity, "e_")
     out = sized_join(head, entity, F.col("t_entity_id"), "e_entity_id", how="left")
-    if restrict:
-        customer = restrict_to_keys(customer, "custcode", head, "t_customer_code")
+    if day_txn is not None:
+        customer = restrict_to_keys(customer, "custcode", day_txn, "t_customer_code")
+        contact = restrict_to_keys(contact, "customer_id", customer, "customer_id")
     out = sized_join(out, _prefixed(customer, "cu_"), F.col("t_customer_code"), "cu_custcode", how="left")
-    if restrict:
-        contact = restrict_to_keys(contact, "customer_id", out, "cu_customer_id")
     return sized_join(out, _prefixed(contact, "cc_"), F.col("cu_customer_id"), "cc_customer_id", how="left")
 
 
@@ -127,7 +128,7 @@ def billing_chain(t: BillingTables) -> DataFrame:
     paid = t.txn.where(F.col("bill_type") == "P")
     out = sized_join(items, _prefixed(t.payment, "p_"), F.col("i_product_bill_id"), "p_bill_id", how="left")
     out = sized_join(out, _prefixed(paid, "t_"), F.col("p_transaction_id"), "t_transaction_id", how="left")
-    return _chain_columns(_chain_tail(out, t, restrict=False))
+    return _chain_columns(_chain_tail(out, t))
 
 
 def billing_day_chain(t: BillingTables, day: dt.date, catalog_ids) -> DataFrame:
@@ -144,7 +145,7 @@ def billing_day_chain(t: BillingTables, day: dt.date, catalog_ids) -> DataFrame:
     items = t.item.where(F.col("catalog_id").isin(list(catalog_ids)))
     items = sized_join(_prefixed(items, "i_"), catalog, F.col("i_catalog_id"), "c_catalog_id", how="inner")
     head = sized_join(items, pay, F.col("i_product_bill_id"), "p_bill_id", how="inner")
-    return _chain_columns(_chain_tail(head, t, restrict=True))
+    return _chain_columns(_chain_tail(head, t, day_txn=txn))
 
 
 def shape_billing(chain: DataFrame, params: FeedParams) -> DataFrame:

@@ -42,16 +42,22 @@ def _reader(spark: SparkSession, schema: StructType, multiline: bool):
     )
 
 
-def files_with_quoted_line_breaks(spark: SparkSession, path: str | list[str]) -> list[str]:
-    """Files holding a line with an odd number of quote characters.
+def _file_breaks(spark: SparkSession, path: str | list[str]) -> dict[str, bool]:
+    """For every file under ``path``: whether some line holds an odd number of quote characters.
 
     With doubled inner quotes, such a line starts or ends inside a quoted field, so
-    the record continues on the next line.  Only file names reach the driver.
+    the record continues on the next line.  One scan; only file names and flags
+    reach the driver.
     """
     lines = spark.read.text(path).select(F.col("value"), F.col("_metadata.file_path").alias("file"))
     quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
-    odd = lines.where(quotes % 2 == 1).select("file").distinct()
-    return [r.file for r in odd.collect()]
+    flags = lines.groupBy("file").agg(F.max((quotes % 2 == 1).cast("int")).alias("odd"))
+    return {r.file: bool(r.odd) for r in flags.collect()}
+
+
+def files_with_quoted_line_breaks(spark: SparkSession, path: str | list[str]) -> list[str]:
+    """Files that hold a record spanning several lines (a quoted line break)."""
+    return sorted(f for f, odd in _file_breaks(spark, path).items() if odd)
 
 
 def read_export(
@@ -67,15 +73,14 @@ def read_export(
     """
     if multiline is True or multiline is False:
         return _reader(spark, schema, multiline).csv(path)
-    multi = set(files_with_quoted_line_breaks(spark, path))
-    if not multi:
+    flags = _file_breaks(spark, path)
+    whole = sorted(f for f, odd in flags.items() if odd)
+    split = sorted(f for f, odd in flags.items() if not odd)
+    if not whole:
         return _reader(spark, schema, False).csv(path)
-    every = spark.read.text(path).select(F.col("_metadata.file_path").alias("file")).distinct()
-    single = [r.file for r in every.collect() if r.file not in multi]
-    whole = _reader(spark, schema, True).csv(sorted(multi))
-    if not single:
-        return whole
-    return _reader(spark, schema, False).csv(single).unionByName(whole)
+    if not split:
+        return _reader(spark, schema, True).csv(whole)
+    return _reader(spark, schema, False).csv(split).unionByName(_reader(spark, schema, True).csv(whole))
 
 
 def write_export(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
