@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # d/m/y at the start of the text (after spaces or tabs): 1-2 digit day and month and a
 # 1-4 digit year not followed by another digit; anything may follow.
-LENIENT_DATE_PATTERN = r"^[ \t]*([0-9]{1,2})/([0-9]{1,2})/([0-9]{1,4})(?![0-9])"
+LENIENT_DATE_PATTERN = r"^[ \t]*([0-9]{1,2}/[0-9]{1,2}/[0-9]{1,4})(?![0-9])"
 
 # Exactly dd/MM/yyyy with nothing around it.
 STRICT_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
@@ -26,14 +26,13 @@ def lenient_day(text: Column) -> Column:
     literally and trailing text is ignored.  NULL when the text does not match or
     the resulting year falls outside 1 to 9999.
     """
-    d = F.regexp_extract(text, LENIENT_DATE_PATTERN, 1).try_cast("int")
-    m = F.regexp_extract(text, LENIENT_DATE_PATTERN, 2).try_cast("int")
-    y = F.regexp_extract(text, LENIENT_DATE_PATTERN, 3).try_cast("int")
-    # Guarding the year keeps make_date inside its domain; day and month only move the
-    # date by at most 99 months and 98 days from 1 January.
-    start = F.when(y.between(1, 9999), F.make_date(y, F.lit(1), F.lit(1)))
-    day = F.date_add(F.add_months(start, m - 1), d - 1)
-    return F.when(text.rlike(LENIENT_DATE_PATTERN) & F.year(day).between(1, 9999), day)
+    # One regex run per row: the matched d/m/y ('' when none), split on '/'.
+    parts = F.split(F.regexp_extract(text, LENIENT_DATE_PATTERN, 1), "/")
+    d, m, y = (F.get(parts, i).try_cast("int") for i in range(3))
+    # A year of at most four digits keeps make_date in its domain, and day and month
+    # move the date by at most 99 months and 98 days; the result's year decides.
+    day = F.date_add(F.add_months(F.make_date(y, F.lit(1), F.lit(1)), m - 1), d - 1)
+    return F.when(F.year(day).between(1, 9999), day)
 
 
 def lenient_date(text: Column) -> Column:

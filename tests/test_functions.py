@@ -145,3 +145,8 @@ def test_item_label(spark):
     got = one_column(spark, ["ACTNTDEC ", " ACTNTANT", "actntdec", "\tACTNTCAB", "OTHER", None], "string",
                      lambda c: item_label(c, DEFAULT_ITEM_LABELS))
     assert got == [DEFAULT_ITEM_LABELS["ACTNTDEC"], DEFAULT_ITEM_LABELS["ACTNTANT"], None, None, None, None]
+
+
+def test_lenient_year_zero_rolls_into_year_one(spark):
+    got = one_column(spark, ["15/03/00", "1/13/0", "99/12/0000"], "string", lenient_date)
+    assert got == [None, "00010101", "00010309"]
