@@ -129,6 +129,11 @@ def sales_rollup_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_rollup(published_history(spark, tables_dir))
 
 
+def feed_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and month, the share of ledger rows and gross attributed to an agency."""
+    return reports.feed_match_rates(published_history(spark, tables_dir))
+
+
 def partner_zone_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sales per partner zone with the number of selling outlets."""
     return reports.partner_zone_monthly_totals(published_history(spark, tables_dir))
