@@ -11,9 +11,9 @@ from ledgerforge.functions.text import strip_controls
 from ledgerforge.params import DEFAULT_TAX_RATE
 
 # Decimal number syntax of the export platform: sign, digits with at most one point,
-# optional exponent and an optional float/double suffix.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[dDfF]?\z"
-INFINITY_PATTERN = r"^[+-]?Infinity\z"
+# optional exponent and an optional float/double suffix.  Group 1 is the number
+# without its suffix.
+NUMBER_PATTERN = r"^([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?)[dDfF]?\z"
 
 # Doubles in [-2^63, 2^63) convert to a 64-bit integer without overflow.
 _LONG_LOW = -9.223372036854775808e18
@@ -28,12 +28,13 @@ def parse_amount(text: Column) -> Column:
     signed ``Infinity``.  A decimal comma, ``inf``, ``nan``, ``-`` and ``''`` are rejected.
     """
     s = strip_controls(text)
-    number = F.regexp_replace(s, "[dDfF]$", "").try_cast("double")
-    infinity = F.when(s.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
+    # One regex run: the number part, or '' (which casts to NULL) when the text is no number.
+    number = F.regexp_extract(s, NUMBER_PATTERN, 1).try_cast("double")
     return (
-        F.when(s.rlike(NUMBER_PATTERN), number)
+        F.when(number.isNotNull(), number)
         .when(s == F.lit("NaN"), F.lit(float("nan")))
-        .when(s.rlike(INFINITY_PATTERN), infinity)
+        .when(s.isin("Infinity", "+Infinity"), F.lit(float("inf")))
+        .when(s == F.lit("-Infinity"), F.lit(float("-inf")))
     )
 
 
