@@ -25,9 +25,13 @@ def read_day(df: DataFrame, day_column: str, day: dt.date) -> DataFrame:
 
 
 def day_window(ts: Column, day: dt.date) -> Column:
-    """``day 00:00 <= ts < day+1 00:00``: a range that reaches the scan as pushed filters."""
-    start = dt.datetime.combine(day, dt.time())
-    return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    """``day 00:00 <= ts < day+1 00:00``: a range that reaches the scan as pushed filters.
+
+    The bounds are date literals cast to local timestamps, so no time zone enters.
+    """
+    start = F.lit(day).cast("timestamp_ntz")
+    end = F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
+    return (ts >= start) & (ts < end)
 
 
 def workspace(spark: SparkSession, name: str) -> str:
