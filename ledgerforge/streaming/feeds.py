@@ -26,6 +26,16 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def _by_day(ledger: DataFrame) -> DataFrame:
+    """Cluster each micro-batch by run day before a day-partitioned sink.
+
+    Without it every task writes a file into every day it holds; with it each day of a
+    batch gets one file.  A micro-batch is bounded by the trigger (``maxFilesPerTrigger``
+    on the source), so one day's rows of one batch stay a bounded amount for one task.
+    """
+    return ledger.repartition(F.col(RUN_DAY))
+
+
 # ---------------------------------------------------------------- orders
 
 
@@ -62,7 +72,7 @@ def start_orders_ledger_stream(
     repeats rows; readers of ``table_path`` see committed batches only.
     """
     lines = spark.readStream.schema(schema).parquet(source_path)
-    ledger = orders_ledger_stream(lines, book, agencies, params=params)
+    ledger = _by_day(orders_ledger_stream(lines, book, agencies, params=params))
     writer = (
         ledger.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_path)
@@ -94,7 +104,7 @@ def start_wallet_ledger_stream(
     """Append the wallet ledger of partitions landing in ``source_path`` to a table partitioned by ``RUN_DAY``."""
     txn = spark.readStream.schema(schema).parquet(source_path)
     writer = (
-        wallet_ledger_stream(txn, agencies, params)
+        _by_day(wallet_ledger_stream(txn, agencies, params))
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_path)
         .partitionBy(RUN_DAY)

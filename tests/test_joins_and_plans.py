@@ -46,3 +46,24 @@ def test_reports_stay_in_the_jvm(spark):
     for job in (report_jobs.daily_channel_totals, report_jobs.top_agencies_by_month, report_jobs.feed_reconciliation):
         text = plan(job(spark, SMALL))
         assert "Python" not in text
+
+
+def formatted(df):
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return df._jdf.queryExecution().explainString(mode)
+
+
+def test_wallet_partition_and_merchant_reach_the_scan(spark):
+    from ledgerforge.plans import wallet
+
+    text = formatted(wallet.wallet_day_extract_job(spark, SMALL, dt.date(2024, 1, 18)))
+    assert "EqualTo(PARTITION_DAY,2024-01-18)" in text
+    assert "EqualTo(RECEIVER_MSISDN,0990100000)" in text
+
+
+def test_scans_read_only_needed_columns(spark):
+    from ledgerforge.plans import report_jobs
+
+    text = formatted(report_jobs.wallet_daily_renewals(spark, SMALL))
+    schema = text.split("ReadSchema: ")[1].split("\n")[0]
+    assert "TRANSACTION_ID" not in schema and "PARTITION_DAY" not in schema
