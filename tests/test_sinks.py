@@ -64,3 +64,23 @@ def test_warehouse_append_is_positional(spark, scratch):
     append_to_table(ledger, name)
     assert spark.table(name).columns == WAREHOUSE_COLUMNS
     assert_same_rows(spark.table(name).collect(), ledger.collect() * 2)
+
+
+def test_billing_export_publication_quarantines_rejects(spark, scratch):
+    from ledgerforge.operators.conform import billing_rejects
+    from ledgerforge.plans.publish import publish_billing_export, quarantine_path_for
+    from ledgerforge.schema import BILLING_EXPORT_COLUMNS
+    from ledgerforge.sources.files import write_export
+
+    export = spark.read.parquet(f"{SMALL}/billing_export.parquet").select(*BILLING_EXPORT_COLUMNS)
+    agencies = spark.read.parquet(f"{SMALL}/agency_directory.parquet")
+    export_path, agency_path = os.path.join(scratch, "export"), os.path.join(scratch, "agencies")
+    write_export(export, export_path)
+    write_export(agencies, agency_path)
+    table = os.path.join(scratch, "ledger")
+    for _ in range(2):  # a rerun replaces both partitions
+        published = publish_billing_export(spark, export_path, agency_path, "20240118", table)
+    quarantine = read_ledger_table(spark, quarantine_path_for(table))
+    assert quarantine.count() == billing_rejects(export).count() > 0
+    assert set(quarantine.columns) >= {"REASON", "FEED", "RUN_DAY"}
+    assert published.count() == read_ledger_table(spark, table).count()
