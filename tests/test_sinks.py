@@ -84,3 +84,30 @@ def test_billing_export_publication_quarantines_rejects(spark, scratch):
     assert quarantine.count() == billing_rejects(export).count() > 0
     assert set(quarantine.columns) >= {"REASON", "FEED", "RUN_DAY"}
     assert published.count() == read_ledger_table(spark, table).count()
+
+
+def test_all_feeds_day_publication_replaces_only_its_day(spark, scratch):
+    from ledgerforge.plans.publish import publish_all_feeds_day
+
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    for name in ("order_lines", "address_book", "agency_directory", "wallet_txn", "bill_catalog", "bill_item",
+                 "bill_payment", "bill_txn", "bill_entity", "bill_customer", "bill_contact"):
+        os.symlink(os.path.join(SMALL, f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"))
+    # Field sales and sellers invented for the test.
+    spark.createDataFrame(
+        [(1, 7, __import__("datetime").datetime(2024, 1, 18, 9), "REF1", "C1")],
+        "id bigint, user_id bigint, created_at timestamp_ntz, reference string, customer_phone_number string",
+    ).write.parquet(os.path.join(tables, "field_sale.parquet"))
+    spark.createDataFrame([(7, "seller7", "PARTNER7")], "id bigint, username string, partner string").write.parquet(
+        os.path.join(tables, "field_user.parquet")
+    )
+    table, docs = os.path.join(scratch, "ledger"), os.path.join(scratch, "docs")
+    publish_all_feeds_day(spark, tables, "20240117", table, docs)
+    publish_all_feeds_day(spark, tables, "20240118", table, docs)
+    before = read_ledger_table(spark, table).where(F.col("RUN_DAY") == "2024-01-17").count()
+    publish_all_feeds_day(spark, tables, "20240118", table)
+    df = read_ledger_table(spark, table)
+    assert df.where(F.col("RUN_DAY") == "2024-01-17").count() == before
+    assert df.where((F.col("RUN_DAY") == "2024-01-18") & (F.col("FEED") == "field")).count() == 1
+    assert spark.read.text(docs).count() == df.count()
