@@ -95,3 +95,23 @@ def restrict_to_keys(
     if not fits(keys, max_broadcast_rows):
         return big
     return big.join(F.broadcast(keys), big_key, "left_semi")
+
+
+def probe_join(
+    probe: DataFrame,
+    dimension: DataFrame,
+    probe_key: str,
+    dimension_key: str,
+    how: str = "left",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a small probe side (one day's rows) to a dimension of any size.
+
+    A dimension within the bound is broadcast.  A larger one is first cut down to the
+    probe's keys by a broadcast semi-join, map-side, so a day's rows never make the
+    whole dimension shuffle; the cut-down rows then join through :func:`sized_join`.
+    """
+    if fits(dimension, max_broadcast_rows):
+        return probe.join(F.broadcast(dimension), F.col(probe_key) == F.col(dimension_key), how)
+    narrowed = restrict_to_keys(dimension, dimension_key, probe, probe_key, max_broadcast_rows)
+    return sized_join(probe, narrowed, F.col(probe_key), dimension_key, how, max_broadcast_rows)

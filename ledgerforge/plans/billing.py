@@ -26,7 +26,7 @@ from ledgerforge.operators.conform import (
     type_billing_export,
 )
 from ledgerforge.operators.filters import on_day
-from ledgerforge.operators.joins import restrict_to_keys, sized_join
+from ledgerforge.operators.joins import probe_join, sized_join
 from ledgerforge.params import DEFAULT_PARAMS, DEFAULT_RUN_DAY, FeedParams, parse_run_day
 from ledgerforge.schema import AGENCY_SCHEMA, BILLING_EXPORT_COLUMNS, BILLING_EXPORT_SCHEMA
 from ledgerforge.sources.files import read_export, write_export
@@ -74,22 +74,20 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select([F.col(c).alias(prefix + c) for c in df.columns])
 
 
-def _chain_tail(head: DataFrame, t: BillingTables, day_txn: DataFrame | None = None) -> DataFrame:
+def _chain_tail(head: DataFrame, t: BillingTables, one_day: bool = False) -> DataFrame:
     """Outer-match rows carrying transaction columns to shop, customer and contact.
 
-    Given the day's transactions (``day_txn``, prefixed ``t_``), customers and
-    contacts are first cut down to the keys those transactions can reach, so they
-    can be broadcast instead of shuffled.  The keys come from the cheap, pushed-down
-    transaction scan rather than from ``head``, so the head is computed once.
+    For one day's rows (``one_day``) customers and contacts are joined as dimensions
+    of any size: broadcast when small, else first cut to the day's keys.
     """
-    customer, contact = t.customer, t.contact
     entity = _prefixed(t.entity, "e_")
     out = sized_join(head, entity, F.col("t_entity_id"), "e_entity_id", how="left")
-    if day_txn is not None:
-        customer = restrict_to_keys(customer, "custcode", day_txn, "t_customer_code")
-        contact = restrict_to_keys(contact, "customer_id", customer, "customer_id")
-    out = sized_join(out, _prefixed(customer, "cu_"), F.col("t_customer_code"), "cu_custcode", how="left")
-    return sized_join(out, _prefixed(contact, "cc_"), F.col("cu_customer_id"), "cc_customer_id", how="left")
+    customer, contact = _prefixed(t.customer, "cu_"), _prefixed(t.contact, "cc_")
+    if one_day:
+        out = probe_join(out, customer, "t_customer_code", "cu_custcode", how="left")
+        return probe_join(out, contact, "cu_customer_id", "cc_customer_id", how="left")
+    out = sized_join(out, customer, F.col("t_customer_code"), "cu_custcode", how="left")
+    return sized_join(out, contact, F.col("cu_customer_id"), "cc_customer_id", how="left")
 
 
 def _chain_columns(df: DataFrame) -> DataFrame:
@@ -145,7 +143,7 @@ def billing_day_chain(t: BillingTables, day: dt.date, catalog_ids) -> DataFrame:
     items = t.item.where(F.col("catalog_id").isin(list(catalog_ids)))
     items = sized_join(_prefixed(items, "i_"), catalog, F.col("i_catalog_id"), "c_catalog_id", how="inner")
     head = sized_join(items, pay, F.col("i_product_bill_id"), "p_bill_id", how="inner")
-    return _chain_columns(_chain_tail(head, t, day_txn=txn))
+    return _chain_columns(_chain_tail(head, t, one_day=True))
 
 
 def shape_billing(chain: DataFrame, params: FeedParams) -> DataFrame:

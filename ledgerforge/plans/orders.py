@@ -23,7 +23,7 @@ from ledgerforge.operators.conform import (
     pad_geography,
 )
 from ledgerforge.operators.filters import between_ordinal_days, keep_equipment_lines, on_ordinal_day
-from ledgerforge.operators.joins import sized_join
+from ledgerforge.operators.joins import probe_join, sized_join
 from ledgerforge.params import (
     DEFAULT_PARAMS,
     DEFAULT_RUN_DAY,
@@ -39,14 +39,19 @@ ORDER_ACTION = "COMMANDE D'EQUIPEMENT"
 PARTY_COLUMNS = ["ABALKY", "ABALPH", "ABAT1"]
 
 
-def join_address_book(lines: DataFrame, book: DataFrame) -> DataFrame:
+def join_address_book(lines: DataFrame, book: DataFrame, one_day: bool = False) -> DataFrame:
     """Order lines with their ordering party (inner join on ``SDAN8 = ABAN8``).
 
     Lines without a party vanish.  One party can own a large share of the lines, so
-    the join goes through the size-checked, hot-key-aware :func:`sized_join`.
+    the join goes through the size-checked, hot-key-aware :func:`sized_join`; one
+    day's lines (``one_day``) use :func:`probe_join`, which never shuffles the whole
+    address book for them.
     """
     parties = book.select("ABAN8", *PARTY_COLUMNS)
-    joined = sized_join(lines, parties, F.col("SDAN8"), "ABAN8", how="inner")
+    if one_day:
+        joined = probe_join(lines, parties, "SDAN8", "ABAN8", how="inner")
+    else:
+        joined = sized_join(lines, parties, F.col("SDAN8"), "ABAN8", how="inner")
     return joined.select(*[F.col(c) for c in lines.columns], *PARTY_COLUMNS)
 
 
@@ -75,7 +80,7 @@ def extract_orders(lines: DataFrame, book: DataFrame, day: dt.date, params: Feed
     the scan as a pushed filter.
     """
     picked = keep_equipment_lines(on_ordinal_day(lines, "SDADDJ", day), params.doc_types, params.item_labels)
-    return shape_orders(join_address_book(picked, book), params)
+    return shape_orders(join_address_book(picked, book, one_day=True), params)
 
 
 def extract_orders_range(

@@ -67,3 +67,15 @@ def test_scans_read_only_needed_columns(spark):
     text = formatted(report_jobs.wallet_daily_renewals(spark, SMALL))
     schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert "TRANSACTION_ID" not in schema and "PARTITION_DAY" not in schema
+
+
+def test_probe_join_cuts_a_large_dimension_to_the_probe_keys(spark):
+    from ledgerforge.operators.joins import probe_join
+
+    probe = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (9, "d"), (None, "e")], "k bigint, v string")
+    dimension = spark.range(1000).select(F.col("id").alias("dk"), (F.col("id") * 10).alias("w"))
+    for how in ("left", "inner"):
+        small = probe_join(probe, dimension, "k", "dk", how=how)
+        forced = probe_join(probe, dimension, "k", "dk", how=how, max_broadcast_rows=100)
+        assert_same_rows(forced.collect(), small.collect())
+    assert "LeftSemi" in formatted(probe_join(probe, dimension, "k", "dk", max_broadcast_rows=100))
