@@ -8,6 +8,9 @@ matching rows, so no single task receives a hot key.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,13 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def fits_all(frames: Mapping[str, DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, bool]:
+    """:func:`fits` for several independent frames, run as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        futures = {name: pool.submit(fits, df, max_rows) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, min_rows: int = 10_000) -> list:
     """Non-NULL keys holding at least ``share`` of the rows (and ``min_rows``).
 
@@ -46,15 +56,17 @@ def sized_join(
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     hot_share: float = HOT_KEY_SHARE,
     hot_min_rows: int = 10_000,
+    right_fits: bool | None = None,
 ) -> DataFrame:
     """Equi-join ``left`` (probe side, any size) to ``right`` on ``left_key == right[right_key]``.
 
     ``how`` is ``left`` or ``inner``; every left row is kept once per match, and with
     ``left`` once with NULLs when nothing matches.  ``right_key`` stays in the output.
+    ``right_fits`` passes a size check already made (see :func:`fits_all`).
     """
     probe = left.withColumn(_KEY, left_key)
     cond = F.col(_KEY) == F.col(right_key)
-    if fits(right, max_broadcast_rows):
+    if right_fits if right_fits is not None else fits(right, max_broadcast_rows):
         return probe.join(F.broadcast(right), cond, how).drop(_KEY)
     # Shuffle path.  NULL keys match nothing; in a left join they would all hash to one
     # task, so they skip the shuffle and get their NULL right-hand columns directly.
@@ -104,14 +116,16 @@ def probe_join(
     dimension_key: str,
     how: str = "left",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    dimension_fits: bool | None = None,
 ) -> DataFrame:
     """Join a small probe side (one day's rows) to a dimension of any size.
 
     A dimension within the bound is broadcast.  A larger one is first cut down to the
     probe's keys by a broadcast semi-join, map-side, so a day's rows never make the
     whole dimension shuffle; the cut-down rows then join through :func:`sized_join`.
+    ``dimension_fits`` passes a size check already made.
     """
-    if fits(dimension, max_broadcast_rows):
+    if dimension_fits if dimension_fits is not None else fits(dimension, max_broadcast_rows):
         return probe.join(F.broadcast(dimension), F.col(probe_key) == F.col(dimension_key), how)
     narrowed = restrict_to_keys(dimension, dimension_key, probe, probe_key, max_broadcast_rows)
     return sized_join(probe, narrowed, F.col(probe_key), dimension_key, how, max_broadcast_rows)

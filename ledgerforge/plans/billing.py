@@ -26,7 +26,7 @@ from ledgerforge.operators.conform import (
     type_billing_export,
 )
 from ledgerforge.operators.filters import on_day
-from ledgerforge.operators.joins import probe_join, sized_join
+from ledgerforge.operators.joins import fits_all, probe_join, sized_join
 from ledgerforge.params import DEFAULT_PARAMS, DEFAULT_RUN_DAY, FeedParams, parse_run_day
 from ledgerforge.schema import AGENCY_SCHEMA, BILLING_EXPORT_COLUMNS, BILLING_EXPORT_SCHEMA
 from ledgerforge.sources.files import read_export, write_export
@@ -74,20 +74,22 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select([F.col(c).alias(prefix + c) for c in df.columns])
 
 
-def _chain_tail(head: DataFrame, t: BillingTables, one_day: bool = False) -> DataFrame:
+def _chain_tail(head: DataFrame, t: BillingTables, one_day: bool = False, sizes: dict | None = None) -> DataFrame:
     """Outer-match rows carrying transaction columns to shop, customer and contact.
 
     For one day's rows (``one_day``) customers and contacts are joined as dimensions
-    of any size: broadcast when small, else first cut to the day's keys.
+    of any size: broadcast when small, else first cut to the day's keys.  ``sizes``
+    holds size checks already made for ``entity``, ``customer`` and ``contact``.
     """
+    sizes = sizes or {}
     entity = _prefixed(t.entity, "e_")
-    out = sized_join(head, entity, F.col("t_entity_id"), "e_entity_id", how="left")
+    out = sized_join(head, entity, F.col("t_entity_id"), "e_entity_id", how="left", right_fits=sizes.get("entity"))
     customer, contact = _prefixed(t.customer, "cu_"), _prefixed(t.contact, "cc_")
     if one_day:
-        out = probe_join(out, customer, "t_customer_code", "cu_custcode", how="left")
-        return probe_join(out, contact, "cu_customer_id", "cc_customer_id", how="left")
-    out = sized_join(out, customer, F.col("t_customer_code"), "cu_custcode", how="left")
-    return sized_join(out, contact, F.col("cu_customer_id"), "cc_customer_id", how="left")
+        out = probe_join(out, customer, "t_customer_code", "cu_custcode", how="left", dimension_fits=sizes.get("customer"))
+        return probe_join(out, contact, "cu_customer_id", "cc_customer_id", how="left", dimension_fits=sizes.get("contact"))
+    out = sized_join(out, customer, F.col("t_customer_code"), "cu_custcode", how="left", right_fits=sizes.get("customer"))
+    return sized_join(out, contact, F.col("cu_customer_id"), "cc_customer_id", how="left", right_fits=sizes.get("contact"))
 
 
 def _chain_columns(df: DataFrame) -> DataFrame:
@@ -138,12 +140,21 @@ def billing_day_chain(t: BillingTables, day: dt.date, catalog_ids) -> DataFrame:
     size-checked broadcasts instead of shuffling the item and payment tables.
     """
     txn = _prefixed(on_day(t.txn, "creation_date", day).where(F.col("bill_type") == "P"), "t_")
-    pay = sized_join(_prefixed(t.payment, "p_"), txn, F.col("p_transaction_id"), "t_transaction_id", how="inner")
     catalog = _prefixed(t.catalog.where(F.col("catalog_id").isin(list(catalog_ids))), "c_")
+    # The size checks of the day's transactions and of the dimensions are independent:
+    # run them together rather than one after another.
+    sizes = fits_all(
+        {"txn": txn, "catalog": catalog, "entity": t.entity, "customer": t.customer, "contact": t.contact}
+    )
+    pay = sized_join(
+        _prefixed(t.payment, "p_"), txn, F.col("p_transaction_id"), "t_transaction_id", how="inner", right_fits=sizes["txn"]
+    )
     items = t.item.where(F.col("catalog_id").isin(list(catalog_ids)))
-    items = sized_join(_prefixed(items, "i_"), catalog, F.col("i_catalog_id"), "c_catalog_id", how="inner")
+    items = sized_join(
+        _prefixed(items, "i_"), catalog, F.col("i_catalog_id"), "c_catalog_id", how="inner", right_fits=sizes["catalog"]
+    )
     head = sized_join(items, pay, F.col("i_product_bill_id"), "p_bill_id", how="inner")
-    return _chain_columns(_chain_tail(head, t, one_day=True))
+    return _chain_columns(_chain_tail(head, t, one_day=True, sizes=sizes))
 
 
 def shape_billing(chain: DataFrame, params: FeedParams) -> DataFrame:
