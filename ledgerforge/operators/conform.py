@@ -8,6 +8,7 @@ the canonical ledger layout.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,8 +103,16 @@ def type_billing_export(raw: DataFrame, tag: str) -> DataFrame:
 
     Channel and channel type carry the feed tag, the group is ``''``.
     """
-    typed = raw.select(
-        lenient_date(F.col("DATE_VENTE")).alias("DATE_VENTE"),
+    typed = drop_malformed(
+        raw,
+        {
+            "DATE_VENTE": lenient_date(F.col("DATE_VENTE")),
+            "MONTANT_TTC": parse_amount(F.col("MONTANT_TTC")),
+            "MONTANT_HT": parse_amount(F.col("MONTANT_HT")),
+        },
+    )
+    return typed.select(
+        "DATE_VENTE",
         F.lit(tag).alias("CANAL"),
         F.lit(tag).alias("TYPE_CANAL"),
         F.lit("").alias("GROUPEMENT"),
@@ -113,13 +122,12 @@ def type_billing_export(raw: DataFrame, tag: str) -> DataFrame:
         "ACTION",
         "CODE_EQUIPEMENT",
         "LIBELLE_EQUIPEMENT",
-        parse_amount(F.col("MONTANT_TTC")).alias("MONTANT_TTC"),
-        parse_amount(F.col("MONTANT_HT")).alias("MONTANT_HT"),
+        "MONTANT_TTC",
+        "MONTANT_HT",
         "RESPONSABLE_VENTE",
         "CONTACT_CLIENT",
         *_extras(raw),
     )
-    return drop_malformed(typed, ["DATE_VENTE", "MONTANT_TTC", "MONTANT_HT"])
 
 
 def billing_rejects(raw: DataFrame) -> DataFrame:
@@ -129,27 +137,45 @@ def billing_rejects(raw: DataFrame) -> DataFrame:
 
 def type_wallet_export(raw: DataFrame) -> DataFrame:
     """Wallet export rows as sale records; rows with a bad date or amount are dropped."""
-    typed = raw.select(
-        lenient_date(F.col("DATE_TRANSACTION")).alias("DATE_VENTE"),
+    typed = drop_malformed(
+        raw,
+        {
+            "DATE_VENTE": lenient_date(F.col("DATE_TRANSACTION")),
+            "MONTANT_TTC": parse_amount(F.col("MONTANT_TTC")),
+            "MONTANT_HT": parse_amount(F.col("MONTANT_HT")),
+        },
+    )
+    return typed.select(
+        "DATE_VENTE",
         *SALE_COLUMNS[1:10],
-        parse_amount(F.col("MONTANT_TTC")).alias("MONTANT_TTC"),
-        parse_amount(F.col("MONTANT_HT")).alias("MONTANT_HT"),
+        "MONTANT_TTC",
+        "MONTANT_HT",
         "RESPONSABLE_VENTE",
         "CONTACT_CLIENT",
         *_extras(raw),
     )
-    return drop_malformed(typed, ["DATE_VENTE", "MONTANT_TTC", "MONTANT_HT"])
 
 
-def drop_malformed(df: DataFrame, required: list[str]) -> DataFrame:
-    """Drop rows where a converted column came out NULL (the conversion failed).
+def drop_malformed(df: DataFrame, conversions: Mapping[str, Column]) -> DataFrame:
+    """Convert columns and drop the rows where any conversion fails (comes out NULL).
 
-    An explicit NULL test: ``dropna`` would also drop NaN, which is a valid amount.
+    Each row yields zero or one converted record through a generator, so every
+    conversion runs once per row: a filter on already converted columns would be
+    pushed below them by the optimizer and run the conversions a second time.  NaN
+    is a value, not a failure.  Converted columns replace the input columns of the
+    same name; the other input columns are kept.
     """
-    keep = None
-    for c in required:
-        keep = F.col(c).isNotNull() if keep is None else keep & F.col(c).isNotNull()
-    return df.where(keep)
+    names = list(conversions)
+    record = F.struct(*[conversions[n].alias(n) for n in names])
+
+    def complete(r: Column) -> Column:
+        ok = r[names[0]].isNotNull()
+        for n in names[1:]:
+            ok = ok & r[n].isNotNull()
+        return ok
+
+    kept = F.filter(F.array(record), complete)
+    return df.select(*[c for c in df.columns if c not in conversions], F.inline(kept))
 
 
 # ---------------------------------------------------------------- ledger layout
