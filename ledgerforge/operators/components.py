@@ -51,7 +51,8 @@ def connected_components(
             F.col("label").alias("old"),
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("hop"),
         )
-        parents = labels.select(F.col("node").alias("p"), F.col("label").alias("p_label"))
+        # Jump through the labels just offered, not last round's: chains shrink faster.
+        parents = hop.select(F.col("node").alias("p"), F.col("hop").alias("p_label"))
         jumped = join_nodes(hop, parents, "hop", "p", "left")
         updated = jumped.select(
             "node", "old", F.least(F.col("hop"), F.coalesce(F.col("p_label"), F.col("hop"))).alias("label")

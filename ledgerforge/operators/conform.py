@@ -131,8 +131,14 @@ def type_billing_export(raw: DataFrame, tag: str) -> DataFrame:
 
 
 def billing_rejects(raw: DataFrame) -> DataFrame:
-    """Billing export rows the typing drops, unchanged, with a ``REASON``."""
-    return raw.withColumn("REASON", billing_reject_reason(raw)).where(F.col("REASON").isNotNull())
+    """Billing export rows the typing drops, unchanged, with a ``REASON``.
+
+    Like :func:`drop_malformed`, rows pass through a zero-or-one-record generator so
+    the reason is worked out once per row.
+    """
+    record = F.struct(*[F.col(c) for c in raw.columns], billing_reject_reason(raw).alias("REASON"))
+    rejected = F.filter(F.array(record), lambda r: r["REASON"].isNotNull())
+    return raw.select(F.inline(rejected))
 
 
 def type_wallet_export(raw: DataFrame) -> DataFrame:
