@@ -33,7 +33,7 @@ def _by_day(ledger: DataFrame) -> DataFrame:
     batch gets one file.  A micro-batch is bounded by the trigger (``maxFilesPerTrigger``
     on the source), so one day's rows of one batch stay a bounded amount for one task.
     """
-    return ledger.repartition(F.col(RUN_DAY))
+    return ledger.hint("rebalance", RUN_DAY)
 
 
 # ---------------------------------------------------------------- orders
