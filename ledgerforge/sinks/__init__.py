@@ -1,13 +1,21 @@
 """Where the ledger goes: a partitioned ledger table, a warehouse table and a search-document folder."""
 
-from ledgerforge.sinks.search import ledger_documents, write_documents
-from ledgerforge.sinks.tables import append_to_table, partition_path, replace_partition, write_by_partition
+from ledgerforge.sinks.search import ledger_documents, write_documents, write_search_index
+from ledgerforge.sinks.tables import (
+    append_ledger,
+    append_to_table,
+    partition_path,
+    replace_partition,
+    write_by_partition,
+)
 
 __all__ = [
+    "append_ledger",
     "append_to_table",
     "ledger_documents",
     "partition_path",
     "replace_partition",
     "write_by_partition",
     "write_documents",
+    "write_search_index",
 ]

@@ -25,3 +25,21 @@ def ledger_documents(ledger: DataFrame, columns: list[str] = LEDGER_COLUMNS) ->
 def write_documents(documents: DataFrame, path: str) -> None:
     """Append documents to a folder of newline-delimited JSON files."""
     documents.select("document").write.mode("append").text(path)
+
+
+def write_search_index(
+    ledger: DataFrame,
+    target: str,
+    connector: str | None = None,
+    options: dict[str, str] | None = None,
+) -> None:
+    """Append one document per ledger row to a search index, without document ids.
+
+    With ``connector`` (a Spark data source for the index, when installed) the rows go
+    straight to the index named by ``target``; otherwise ``target`` is a folder of
+    newline-delimited JSON bulk files.  Either way a republished day is indexed twice.
+    """
+    if connector is None:
+        write_documents(ledger_documents(ledger), target)
+        return
+    ledger.select(*LEDGER_COLUMNS).write.format(connector).options(**(options or {})).mode("append").save(target)

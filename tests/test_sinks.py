@@ -111,3 +111,17 @@ def test_all_feeds_day_publication_replaces_only_its_day(spark, scratch):
     assert df.where(F.col("RUN_DAY") == "2024-01-17").count() == before
     assert df.where((F.col("RUN_DAY") == "2024-01-18") & (F.col("FEED") == "field")).count() == 1
     assert spark.read.text(docs).count() == df.count()
+
+
+def test_search_index_folder_and_warehouse_helpers(spark, scratch):
+    from ledgerforge.sinks import append_ledger, write_search_index
+
+    ledger = orders.orders_ledger_backfill_job(spark, SMALL).drop("RUN_DAY")
+    folder = os.path.join(scratch, "index")
+    write_search_index(ledger, folder)
+    write_search_index(ledger, folder)
+    assert spark.read.text(folder).count() == 2 * ledger.count()
+    cols = ", ".join(f"{c} {'BIGINT' if c.startswith('MONTANT') else 'STRING'}" for c in WAREHOUSE_COLUMNS)
+    spark.sql(f"CREATE TABLE wh_helper_test ({cols}) USING parquet LOCATION '{os.path.join(scratch, 'wh2')}'")
+    append_ledger(ledger, "wh_helper_test")
+    assert spark.table("wh_helper_test").count() == ledger.count()
