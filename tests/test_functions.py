@@ -150,3 +150,25 @@ def test_item_label(spark):
 def test_lenient_year_zero_rolls_into_year_one(spark):
     got = one_column(spark, ["15/03/00", "1/13/0", "99/12/0000"], "string", lenient_date)
     assert got == [None, "00010101", "00010309"]
+
+
+def test_table_forms_of_the_column_functions(spark):
+    from ledgerforge.operators import columns as C
+
+    df = spark.createDataFrame(
+        [("31/02/2019", 124060, " ab ", " x ", "1e3", Decimal("75"), 2.9)],
+        "d string, o int, t string, k string, a string, n decimal(18,2), w double",
+    )
+    df = C.normalize_dates(df, "d")
+    df = C.decode_ordinal_dates(df, "o")
+    df = C.normalize_text(df, ["t"])
+    df = C.resolve_entity(df, "k", "t", output="code")
+    df = C.label_codes(df, "k", {"x": "X LABEL"}, output="label")
+    df = C.parse_amounts(df, ["a"])
+    df = C.whole_amounts(df, ["w"])
+    df = C.add_tax(df, "n", output="gross")
+    df = C.remove_tax(df, "gross", output="net")
+    row = df.first().asDict()
+    assert row["d"] == "20190303" and row["o"] == "20240229" and row["t"] == "AB"
+    assert row["code"] == "X" and row["label"] == "X LABEL" and row["a"] == 1000.0 and row["w"] == 2
+    assert row["gross"] == Decimal("89.00") and row["net"] == Decimal("75.00")
