@@ -68,12 +68,14 @@ def lookup_agency(
     agencies: DataFrame,
     code_column: str = "CODE_ENTITE",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    agencies_fit: bool | None = None,
 ) -> DataFrame:
     """Attach every cleaned agency whose code equals the sale's space-trimmed code.
 
     The match is exact (case matters).  An unmatched sale, a NULL code included,
     appears once with NULL ``AG_*`` columns; a code held by several agencies repeats
-    the sale once per agency.  The directory is broadcast after a size check.
+    the sale once per agency.  The directory is broadcast after a size check
+    (``agencies_fit`` passes one already made).
     """
     prefixed = agencies.select([F.col(c).alias(AGENCY_PREFIX + c) for c in AGENCY_COLUMNS])
     return sized_join(
@@ -83,6 +85,7 @@ def lookup_agency(
         AGENCY_PREFIX + "CODE_ENTITE",
         how="left",
         max_broadcast_rows=max_broadcast_rows,
+        right_fits=agencies_fit,
     )
 
 

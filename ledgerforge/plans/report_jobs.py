@@ -8,6 +8,7 @@ to whole-unit amounts and tagged with their feed.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,16 @@ from ledgerforge.sources.tables import read_day, read_table, workspace
 
 
 def published_history(spark: SparkSession, tables_dir: str, params: FeedParams = DEFAULT_PARAMS) -> DataFrame:
-    """Orders ledger of the whole history (``FEED = 'orders'``) stacked with the billing ledger."""
-    backfill = orders.orders_ledger_backfill_job(spark, tables_dir, HISTORY_FIRST_DAY, HISTORY_LAST_DAY, params)
-    return stacked_history(backfill, billing.billing_export_table_ledger_job(spark, tables_dir, params))
+    """Orders ledger of the whole history (``FEED = 'orders'``) stacked with the billing ledger.
+
+    The two halves are prepared (size checks) as concurrent Spark jobs.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        backfill = pool.submit(
+            orders.orders_ledger_backfill_job, spark, tables_dir, HISTORY_FIRST_DAY, HISTORY_LAST_DAY, params
+        )
+        billed = pool.submit(billing.billing_export_table_ledger_job, spark, tables_dir, params)
+        return stacked_history(backfill.result(), billed.result())
 
 
 def _wallet(spark: SparkSession, tables_dir: str) -> DataFrame:
