@@ -48,16 +48,19 @@ def _renewals(txn: DataFrame, merchant: str) -> DataFrame:
 
 
 def renewal_gaps(txn: DataFrame, merchant: str) -> DataFrame:
-    """Time between each renewal and the same subscriber's previous one (first renewals have none)."""
+    """Each renewal with the same subscriber's previous one and the whole seconds since it.
+
+    A subscriber's renewals are ordered by time, then transaction id; the first has
+    no previous renewal.  Seconds are complete seconds (rounded down), counted on
+    the local timestamps, so no time zone enters.
+    """
     w = Window.partitionBy("SENDER_MSISDN").orderBy("TRANSACTION_DATE_TIME", "TRANSACTION_ID")
-    prev = F.lag("TRANSACTION_DATE_TIME").over(w)
-    seconds = F.unix_timestamp(F.col("TRANSACTION_DATE_TIME")) - F.unix_timestamp(F.col("PREV_DATE_TIME"))
     return (
         _renewals(txn, merchant)
-        .withColumn("PREV_DATE_TIME", prev)
-        .withColumn("GAP_SECONDS", seconds.cast("bigint"))
-        .withColumn("GAP_DAYS", F.datediff(F.to_date("TRANSACTION_DATE_TIME"), F.to_date("PREV_DATE_TIME")))
-        .select("SENDER_MSISDN", "TRANSACTION_ID", "TRANSACTION_DATE_TIME", "PREV_DATE_TIME", "GAP_SECONDS", "GAP_DAYS")
+        .withColumn("PREV_TRANSACTION_ID", F.lag("TRANSACTION_ID").over(w))
+        .withColumn("_prev_time", F.lag("TRANSACTION_DATE_TIME").over(w))
+        .withColumn("GAP_SECONDS", F.timestamp_diff("SECOND", F.col("_prev_time"), F.col("TRANSACTION_DATE_TIME")))
+        .select("SENDER_MSISDN", "TRANSACTION_ID", "TRANSACTION_DATE_TIME", "PREV_TRANSACTION_ID", "GAP_SECONDS")
     )
 
 

@@ -124,12 +124,29 @@ def test_sample_is_reproducible_and_near_one_percent(spark):
 
 def test_renewal_gaps_follow_each_subscriber(spark):
     gaps = report_jobs.wallet_renewal_gaps(spark, SMALL)
-    firsts = gaps.where(F.col("PREV_DATE_TIME").isNull()).count()
+    firsts = gaps.where(F.col("PREV_TRANSACTION_ID").isNull()).count()
     senders = gaps.select("SENDER_MSISDN").distinct().count()
     assert firsts == senders
     assert gaps.where(F.col("GAP_SECONDS") < 0).count() == 0
 
 
+def test_gap_seconds_are_complete_seconds(spark):
+    import datetime as dt
+
+    # Invented renewals of one subscriber, 0.9 s and then 1.2 s apart.
+    rows = [
+        (1, dt.datetime(2024, 1, 1, 12, 0, 0, 500000), "M", "S"),
+        (2, dt.datetime(2024, 1, 1, 12, 0, 1, 400000), "M", "S"),
+        (3, dt.datetime(2024, 1, 1, 12, 0, 2, 600000), "M", "S"),
+        (3, dt.datetime(2024, 1, 1, 12, 0, 2, 600000), "M", "S"),
+    ]
+    txn = spark.createDataFrame(rows, "TRANSACTION_ID bigint, TRANSACTION_DATE_TIME timestamp_ntz, RECEIVER_MSISDN string, SENDER_MSISDN string")
+    from ledgerforge.operators.renewals import renewal_gaps
+
+    got = {r.TRANSACTION_ID: (r.PREV_TRANSACTION_ID, r.GAP_SECONDS) for r in renewal_gaps(txn, "M").collect()}
+    assert got == {1: (None, None), 2: (1, 0), 3: (2, 1)}
+
+
 def test_churn_model_beats_chance_on_a_later_cutoff(spark):
     import datetime as dt
     import os
