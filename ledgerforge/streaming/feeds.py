@@ -138,53 +138,52 @@ def start_index_publisher(
     return _trigger(writer, available_now, interval).start(documents_path)
 
 
-def renewal_totals_stream(txn: DataFrame, merchant: str, lateness: str = "45 days") -> DataFrame:
-    """Running per-day renewal totals of the merchant, updated as late rows arrive.
-
-    Rows are counted on their transaction day; state for a day is kept until the
-    event time passes it by ``lateness`` (late loads arrive up to 40 days after).
-    """
-    # The day key is taken from the local transaction time, then expressed as a timestamp
-    # (midnight of that day) so the watermark can evict finished days.
-    day = F.to_date(F.col("TRANSACTION_DATE_TIME")).cast("timestamp")
-    rows = keep_merchant(txn, merchant).withColumn("EVENT_DAY", day).withWatermark("EVENT_DAY", lateness)
-    return rows.groupBy("EVENT_DAY").agg(
-        F.count(F.lit(1)).alias("ROWS"),
-        F.sum("TRANSACTION_AMOUNT").cast("decimal(38,2)").alias("AMOUNT"),
-        F.approx_count_distinct("SENDER_MSISDN", 0.01).alias("APPROX_SENDERS"),
-    ).select(F.to_date(F.col("EVENT_DAY")).alias("DAY"), "ROWS", "AMOUNT", "APPROX_SENDERS")
-
-
 def start_renewal_totals_stream(
     spark: SparkSession,
     source_path: str,
     schema: StructType,
     totals_path: str,
+    staging_path: str,
     checkpoint_path: str,
     merchant: str,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Keep a totals table (one partition per day) current: each batch replaces the days it updated."""
-
-    def replace_days(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("DAY")
-            .parquet(totals_path)
+    """Keep exact per-day renewal totals (rows, amount, distinct subscribers) current as partitions arrive.
+
+    Each micro-batch stores its merchant rows by transaction day under a folder named
+    by the batch id (a replayed batch overwrites its own folder), then recounts the
+    days it touched from everything stored for them and replaces those days'
+    partitions of the totals table.  Late rows land in their own day whatever their
+    delay, and exact distinct counts need no streaming state.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rows = keep_merchant(batch, merchant).select(
+            F.to_date("TRANSACTION_DATE_TIME").alias("DAY"), "SENDER_MSISDN", "TRANSACTION_AMOUNT"
         )
+        if rows.isEmpty():
+            return
+        rows.write.mode("overwrite").partitionBy("DAY").parquet(f"{staging_path}/{BATCH}={batch_id}")
+        touched = rows.select("DAY").distinct()
+        stored = spark.read.parquet(staging_path).join(F.broadcast(touched), "DAY", "left_semi")
+        totals = stored.groupBy("DAY").agg(
+            F.count(F.lit(1)).alias("ROWS"),
+            F.sum("TRANSACTION_AMOUNT").cast("decimal(38,2)").alias("AMOUNT"),
+            F.countDistinct("SENDER_MSISDN").alias("SENDERS"),
+        )
+        totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("DAY").parquet(totals_path)
 
     txn = spark.readStream.schema(schema).parquet(source_path)
-    writer = (
-        renewal_totals_stream(txn, merchant)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(replace_days)
-    )
+    writer = txn.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(update)
     return _trigger(writer, available_now, interval).start()
 
 
+def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
+    """The daily totals table: ``DAY, ROWS, AMOUNT, SENDERS``."""
+    return spark.read.parquet(totals_path).select(F.col("DAY").cast("date"), "ROWS", "AMOUNT", "SENDERS")
+
+
 # ---------------------------------------------------------------- billing export files
 
 

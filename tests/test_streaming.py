@@ -64,13 +64,13 @@ def test_billing_files_are_ingested_once_with_quarantine(spark, scratch):
 
 def test_renewal_totals_stream_counts_late_rows(spark, scratch):
     txn = spark.read.parquet(f"{SMALL}/wallet_txn.parquet")
-    source, totals, cp = (os.path.join(scratch, n) for n in ("src", "totals", "cp"))
-    first_year = F.year("PARTITION_DAY") == 2023
-    for i, chunk in enumerate([txn.where(first_year), txn.where(~first_year)]):
+    source, totals, staging, cp = (os.path.join(scratch, n) for n in ("src", "totals", "staging", "cp"))
+    # Arrivals out of day order: every row must still count in its own day, exactly once.
+    halves = [txn.where(F.dayofmonth("PARTITION_DAY") > 15), txn.where(F.dayofmonth("PARTITION_DAY") <= 15)]
+    for i, chunk in enumerate(halves):
         chunk.write.parquet(f"{source}/arrival-{i}")
-        finish(feeds.start_renewal_totals_stream(spark, f"{source}/*", txn.schema, totals, cp, "0990100000"))
+        finish(feeds.start_renewal_totals_stream(spark, f"{source}/*", txn.schema, totals, staging, cp, "0990100000"))
+    finish(feeds.start_renewal_totals_stream(spark, f"{source}/*", txn.schema, totals, staging, cp, "0990100000"))
     from ledgerforge.operators.renewals import daily_renewals
 
-    expected = daily_renewals(txn, "0990100000").select("DAY", "ROWS", "AMOUNT")
-    got = spark.read.parquet(totals).select("DAY", "ROWS", "AMOUNT")
-    assert_same_rows(got.collect(), expected.collect())
+    assert_same_rows(feeds.read_totals(spark, totals).collect(), daily_renewals(txn, "0990100000").collect())
