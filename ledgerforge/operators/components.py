@@ -1,12 +1,10 @@
-"""Connected components of a node-key graph by label propagation with pointer jumping.
-
-Nodes sharing a key are linked; components are the transitive closure.  Each round
-(1) takes, per key, the smallest label of its nodes (an aggregation, combined
-map-side) and gives each node the smallest label among its keys, then (2) lets each
-node adopt its label's own label (pointer jumping), which shortens label chains
-geometrically.  Labels only decrease; the loop stops when none changes.  Lineage is
-cut every round with reliable checkpoints in the session's shared checkpoint
-folder, so a lost executor never replays earlier rounds.
+"""Connected components by alternating stars.
+
+Links are rewritten round by round until every node points at its component's smallest
+node: first each node hands its larger neighbours its smallest neighbour, then its
+smaller ones.  Paths shrink geometrically, so rounds grow with the logarithm of the
+longest path.  Lineage is cut every round with reliable checkpoints in the session's
+shared checkpoint folder, so a lost executor never replays earlier rounds.
 """
 
 from __future__ import annotations
@@ -14,61 +12,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerforge.operators.joins import MAX_BROADCAST_ROWS, fits, sized_join
 
+def _with_smallest(pairs: DataFrame) -> DataFrame:
+    """``(node, other)`` -> ``(node, other, smallest)``: the node's smallest neighbour or itself.
 
-def _joiner(rows_fit: bool):
-    """Join against a per-round table whose size bound was proven once up front."""
+    Joined on the complement of the node, which neither side is partitioned by: both are
+    exchanged anew, and adaptive execution can split a node that holds many pairs.
+    """
+    smallest = pairs.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("smallest"))
+    keyed = smallest.select(F.bitwise_not("node").alias("key"), "smallest")
+    return pairs.withColumn("key", F.bitwise_not("node")).join(keyed, "key").drop("key")
 
-    def join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str) -> DataFrame:
-        if rows_fit:
-            return left.join(F.broadcast(right), F.col(left_key) == F.col(right_key), how)
-        return sized_join(left, right, F.col(left_key), right_key, how=how)
 
-    return join
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    larger = _with_smallest(both).where("other > node")
+    return larger.select(F.col("other").alias("node"), F.col("smallest").alias("other")).distinct()
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 200, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """``nodes(node)`` and ``edges(node, key)`` -> ``(node, component)``, the component's smallest node.
+def _small_star(links: DataFrame) -> DataFrame:
+    found = _with_smallest(links)
+    moved = found.where("other != smallest").select(F.col("other").alias("node"), F.col("smallest").alias("other"))
+    return moved.unionByName(found.select("node", F.col("smallest").alias("other"))).distinct()
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """``links(node, other)`` of long ids -> ``(node, component)`` for every linked node.
 
-    A node without edges is its own component.  Raises if ``max_rounds`` pass
-    without convergence.
+    ``component`` is the smallest node reachable; that node itself is left out.
+    Links with a NULL end and links from a node to itself are ignored.
     """
-    edges = edges.select("node", "key").where(F.col("key").isNotNull()).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    # Per-key labels have one row per distinct key, labels one row per node: both
-    # bounds are fixed for the whole loop, so they are checked once.
-    join_keys = _joiner(fits(edges.select("key").distinct(), max_broadcast_rows))
-    join_nodes = _joiner(fits(labels, max_broadcast_rows))
-    for _ in range(max_rounds):
-        per_key = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = join_keys(edges, per_key.withColumnRenamed("key", "k"), "key", "k", "inner")
-        best = offered.groupBy("node").agg(F.min("key_label").alias("offer"))
-        hop = labels.join(best, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("hop"),
-        )
-        # Jump through the labels just offered, not last round's: chains shrink faster.
-        parents = hop.select(F.col("node").alias("p"), F.col("hop").alias("p_label"))
-        jumped = join_nodes(hop, parents, "hop", "p", "left")
-        updated = jumped.select(
-            "node", "old", F.least(F.col("hop"), F.coalesce(F.col("p_label"), F.col("hop"))).alias("label")
-        ).checkpoint()
-        labels = updated.select("node", "label")
-        if updated.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    state = None
+    links = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+    links = links.where("node != other").distinct().checkpoint()
+    while True:
+        found = links.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+        if found == state or found[0] == 0:
+            return links.withColumnRenamed("other", "component")
+        state = found
+        links = _small_star(_large_star(links)).checkpoint()
 
 
-def with_component_size(components: DataFrame) -> DataFrame:
-    """Add ``size``: the number of nodes in each node's component.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``nodes(node)`` and ``edges(node, key)`` -> ``(node, component)``, the component's smallest node.
 
-    Sizes are counted per component and joined back; one giant component goes
-    through the hot-key path of the join rather than one task.
+    Nodes that share a key are linked: each to the smallest node of the key.  A key held
+    by one node links nothing, and a node without links is its own component.
     """
-    sizes = components.groupBy(F.col("component").alias("c")).agg(F.count(F.lit(1)).alias("size"))
-    joined = sized_join(components, sizes, F.col("component"), "c", how="inner")
-    return joined.select("node", "component", "size")
+    edges = edges.select("node", "key").where("key is not null").distinct()
+    first = edges.groupBy("key").agg(F.min("node").alias("other"))
+    found = linked_components(edges.join(first, "key").select("node", "other"))
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(found, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
+    )
+
+
+def with_component_size(components: DataFrame) -> DataFrame:
+    """Add ``size``: the number of nodes in each node's component."""
+    sizes = components.groupBy("component").agg(F.count("*").alias("size"))
+    return components.join(sizes, "component").select("node", "component", "size")
