@@ -97,10 +97,10 @@ def without_recurring_lines(docs: DataFrame, min_documents: int = 20, min_share:
                     numbers += [number] * len(line)
                     found += line
             keys = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["text_key"].take(keys), pa.array(numbers, pa.int64()), _signed(found)], ["text_key", "line", "template"])
+            yield pa.RecordBatch.from_arrays([batch["row_key"].take(keys), pa.array(numbers, pa.int64()), _signed(found)], ["row_key", "line", "template"])
 
-    lines = packed.select("text_key", "text").mapInArrow(listed, "text_key long, line long, template long")
-    dropped = lines.join(recurring, "template").groupBy("text_key").agg(F.collect_set("line").alias("dropped"))
+    lines = packed.select("row_key", "text").mapInArrow(listed, "row_key long, line long, template long")
+    dropped = lines.join(recurring, "template").groupBy("row_key").agg(F.collect_set("line").alias("dropped"))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,7 +112,7 @@ def without_recurring_lines(docs: DataFrame, min_documents: int = 20, min_share:
             numbers = [pa.array([x[i] for x in counts], pa.int64()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()), *numbers, batch["rest"]], ["text", "n_lines", "n_dropped", "rest"])
 
-    joined = packed.join(dropped, "text_key", "left").select("text", "dropped", "rest")
+    joined = packed.join(dropped, "row_key", "left").select("text", "dropped", "rest")
     rest = joined.schema["rest"].dataType.simpleString()
     done = joined.mapInArrow(kept, f"text binary, n_lines long, n_dropped long, rest {rest}")
     done = done.withColumn("text", F.col("text").cast("string"))

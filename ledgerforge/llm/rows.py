@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 
 def text_and_rest(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, ``text`` as bytes, and all columns but the text in struct ``rest``.
+    """``doc_id``, ``row_key``, ``text`` as bytes, and all columns but the text in struct ``rest``.
 
-    The struct keeps extra columns apart from an operator's own.  ``text_key`` tells rows
-    apart that share a ``doc_id``.  A NULL text has NULL bytes.
+    The struct keeps extra columns apart from an operator's own.  ``row_key`` is
+    equal only for repeated rows, also where they share a ``doc_id`` or have none.  A NULL text has NULL bytes.
     """
     return docs.select(
         "doc_id",
-        F.xxhash64("text").alias("text_key"),
+        F.xxhash64("doc_id", "text").alias("row_key"),
         F.col("text").cast("binary").alias("text"),
         F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("rest"),
     )

@@ -17,9 +17,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerforge.llm.rows import restored, text_and_rest
 from ledgerforge.llm.staging import stage
 from ledgerforge.operators.components import linked_components
 
@@ -44,15 +45,15 @@ def simhash(text: bytes | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every document's whole text; the 64 bits as a signed long."""
+    """``(doc_id, row_key, fingerprint)`` of every whole text; the 64 bits as a signed long."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((simhash(text.as_py(), shingle_words) for text in batch["text"]), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], pa.array(found.view(np.int64))], ["doc_id", "row_key", "fingerprint"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(hashed, "doc_id long, fingerprint long")
+    texts = text_and_rest(docs).select(F.col("doc_id").cast("long"), "row_key", "text")
+    return texts.mapInArrow(hashed, "doc_id long, row_key long, fingerprint long")
 
 
 def merge(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -114,8 +115,8 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked, directly or through others.
 
-    Returns ``doc_id, fingerprint, component_id`` for every row: the fingerprint as a
-    signed long, and the smallest ``doc_id`` reachable over links of at most ``radius``
+    Returns ``doc_id, row_key, fingerprint, component_id`` for every row: a hash of id and
+    text, the fingerprint as a signed long, and the smallest ``doc_id`` reachable over links of at most ``radius``
     differing bits.  Texts without words, NULL included, have fingerprint 0, which is
     linked like any other.  A component without any ``doc_id`` has a NULL id.
     """
@@ -127,4 +128,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     )
     ids = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = stage(rooted.join(ids, "root").select("fingerprint", "component_id"), "simhash-components")
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows.join(named, "fingerprint").select("doc_id", "row_key", "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """Keep one document of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Rows that are repeated are kept once.  A row without a ``doc_id`` stays only where no
+    row of its group has one.  All columns are returned as they are.
+    """
+    stays = near_duplicates(docs, shingle_words, radius).where("doc_id <=> component_id").select("row_key").distinct()
+    kept = text_and_rest(docs).join(stays.hint("merge"), "row_key")
+    once = Window.partitionBy("row_key").orderBy("row_key")
+    first = kept.withColumn("copy", F.row_number().over(once)).where("copy = 1")
+    return restored(first.withColumn("text", F.col("text").cast("string")), docs)

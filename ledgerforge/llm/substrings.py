@@ -109,20 +109,20 @@ def _without(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, int
 
 
 def _found_spans(docs: DataFrame, window: int) -> DataFrame:
-    """``(doc_id, text_key, first, count)``: windows that also start in a document of smaller id."""
+    """``(doc_id, row_key, first, count)``: windows that also start in a document of smaller id."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [blocks((text.as_py() or b"").split(), window) for text in batch["text"]]
             rows = np.repeat(np.arange(len(batch)), [len(x[0]) for x in found])
-            columns = [batch["doc_id"].take(pa.array(rows)), batch["text_key"].take(pa.array(rows))]
+            columns = [batch["doc_id"].take(pa.array(rows)), batch["row_key"].take(pa.array(rows))]
             columns += [pa.array(np.concatenate([x[i] for x in found] or [np.zeros(0, np.int64)])) for i in range(4)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "first", "count", "anchor", "content"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_key", "first", "count", "anchor", "content"])
 
-    texts = docs.where("doc_id is not null").select("doc_id", "text_key", "text")
+    texts = docs.where("doc_id is not null").select("doc_id", "row_key", "text")
     cut_text = stage(
-        texts.mapInArrow(cut, "doc_id long, text_key long, first long, count long, anchor long, content long").select(
-            "doc_id", "text_key", F.col("first").cast("int"), F.col("count").cast("int"), "anchor", "content"
+        texts.mapInArrow(cut, "doc_id long, row_key long, first long, count long, anchor long, content long").select(
+            "doc_id", "row_key", F.col("first").cast("int"), F.col("count").cast("int"), "anchor", "content"
         ),
         "blocks",
     )
@@ -131,26 +131,26 @@ def _found_spans(docs: DataFrame, window: int) -> DataFrame:
     shared = anchors.where("a < b").select("anchor", "varies")
     index = stage(distinct.join(shared, "anchor").where("varies or source < last").select("anchor", "content", "source", "varies"), "block-index")
     matched = stage(cut_text.join(index, ["anchor", "content"]), "matched-blocks")
-    copied = matched.where("source < doc_id").select("doc_id", "text_key", "first", "count")
+    copied = matched.where("source < doc_id").select("doc_id", "row_key", "first", "count")
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [_windows(text.as_py().split(), ranges.as_py(), window) for text, ranges in zip(batch["text"], batch["ranges"])]
             rows = pa.array(np.repeat(np.arange(len(batch)), [len(x[0]) for x in found]))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(rows), batch["text_key"].take(rows)]
+                [batch["doc_id"].take(rows), batch["row_key"].take(rows)]
                 + [pa.array(np.concatenate([x[i] for x in found] or [np.zeros(0, np.int64)])) for i in range(2)],
-                ["doc_id", "text_key", "first", "hash"],
+                ["doc_id", "row_key", "first", "hash"],
             )
 
-    ends = matched.where("source = doc_id and varies").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "count")).alias("ranges"))
+    ends = matched.where("source = doc_id and varies").groupBy("doc_id", "row_key").agg(F.collect_list(F.struct("first", "count")).alias("ranges"))
     windows = stage(
-        texts.join(ends, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "ranges").mapInArrow(opened, "doc_id long, text_key long, first long, hash long"),
+        texts.join(ends, ["doc_id", "row_key"]).select("doc_id", "row_key", "text", "ranges").mapInArrow(opened, "doc_id long, row_key long, first long, hash long"),
         "windows",
     )
     sources = windows.groupBy("hash").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
     partly = windows.join(stage(sources.select("hash", "source"), "window-index"), "hash").where("source < doc_id")
-    return copied.unionByName(partly.select("doc_id", "text_key", F.col("first").cast("int"), F.lit(1).alias("count")))
+    return copied.unionByName(partly.select("doc_id", "row_key", F.col("first").cast("int"), F.lit(1).alias("count")))
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -166,8 +166,8 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     ``n_removed`` of the text given.  A NULL text stays NULL and has no words.
     """
     packed = text_and_rest(docs)
-    spans = _found_spans(packed, window).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "count")).alias("ranges"))
-    parsed = packed.join(spans, ["doc_id", "text_key"], "left").select("text", "ranges", "rest")
+    spans = _found_spans(packed, window).groupBy("doc_id", "row_key").agg(F.collect_list(F.struct("first", "count")).alias("ranges"))
+    parsed = packed.join(spans, ["doc_id", "row_key"], "left").select("text", "ranges", "rest")
 
     def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
