@@ -1,7 +1,8 @@
 """Toxic passages by maximum-scoring segments of word log-odds.
 
 Words are weighted by their log-odds between toxic and other documents under a Dirichlet
-prior drawn from both.  Words that tell nothing cost a little, so a passage ends where
+prior drawn from both; a word seen too rarely takes the weight of how it begins, so
+inflected and compounded forms count too.  Words that tell nothing cost a little, so a passage ends where
 toxic words end.  One linear scan finds every maximal segment.  The best score that a clean
 text reaches by chance follows an extreme-value law in the text's length; scores are put on
 that scale, those of all significant passages are added up, and a logistic curve turns the
@@ -19,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerforge.llm.line_templates import kin
+
 #: ASCII characters between words.
 BREAKS = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
 EULER_GAMMA = 0.5772156649
@@ -26,6 +29,8 @@ EULER_GAMMA = 0.5772156649
 PRIOR_WORDS = 1000
 #: Cost of a word that tells nothing, and the least z-score of one that tells something.
 COST, MIN_Z = 0.25, 3.0
+#: Bytes of a word's beginning, which is written with a star after it.
+BEGINNING = 4
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -33,6 +38,10 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "replace").translate(BREAKS).split()
 
 
+def beginnings(words: list[bytes]) -> list[bytes]:
+    return [word[:BEGINNING] + b"*" for word in words]
+
+
 def log_odds(toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds of each word between two counts under a shared Dirichlet prior, and their z-scores."""
     prior = 0.5 + PRIOR_WORDS * (toxic + clean) / max(1, (toxic + clean).sum())
@@ -67,7 +76,7 @@ def segments(hits: list[tuple[int, float]]) -> list[tuple[int, int, float]]:
 
 @dataclass
 class Model:
-    """Weights of toxic words, the extreme-value law of clean texts, and the logistic curve."""
+    """Weights of toxic words and beginnings, the extreme-value law of clean texts, and the logistic curve."""
 
     weights: dict[bytes, float] = field(default_factory=dict)
     decay: float = 1.0
@@ -76,9 +85,8 @@ class Model:
 
     def passages(self, text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
         """The number of words, and ``(first word, end, score)`` of every maximal segment."""
-        words = words_of(text)
-        weights = self.weights
-        return len(words), segments([(i, weights[w]) for i, w in enumerate(words) if w in weights])
+        words, weight = words_of(text), self.weights.get
+        return len(words), segments([(i, x) for i, w in enumerate(words) if (x := weight(w) or weight(w[:BEGINNING] + b"*"))])
 
     def significance(self, n_words: int, score: float) -> float:
         """The score on the extreme-value scale: above 0, chance explains less than one such passage."""
@@ -117,18 +125,27 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def learn(labelled: DataFrame, max_documents: int = 20_000) -> Model:
     """Fit on columns ``text`` and ``toxic`` (0 or 1); rows with a NULL in either are left out.
 
-    About ``max_documents`` texts are read, picked by their hash; their counts, and a
-    number for each, reach the driver.  Without both labels nothing is toxic.
+    About ``max_documents`` texts are read, picked by their hash, and one of each group of
+    copies is used, so that a text copied often doesn't make its words telling.  Word
+    counts, and a few numbers for each text, reach the driver.  Without both labels nothing is toxic.
     """
     labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic is not null")
     total = labelled.count()
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < min(1.0, max_documents / max(1, total)) * (1 << 20)).persist()
+    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < min(1.0, max_documents / max(1, total)) * (1 << 20))
+
+    def related(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.array([kin((text.as_py()).encode()) for text in batch["text"]], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], ["text", "toxic", "kin"])
+
+    picked = picked.mapInArrow(related, "text string, toxic int, kin long").dropDuplicates(["kin", "toxic"]).drop("kin").persist()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: tuple[Counter[bytes], Counter[bytes]] = (Counter(), Counter())
             for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-                counts[toxic > 0].update(words_of(text.as_py()))
+                words = words_of(text.as_py())
+                counts[toxic > 0].update(words + beginnings(words))
             for toxic, found in enumerate(counts):
                 columns = [pa.array([*found], pa.binary()), pa.array([*found.values()], pa.int64())]
                 columns.insert(2 - toxic, pa.array(np.zeros(len(found), np.int64)))
