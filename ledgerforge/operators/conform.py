@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerforge.functions.amounts import parse_amount, whole_units
 from ledgerforge.functions.dates import lenient_date
 from ledgerforge.functions.text import space_trim, strip_controls
-from ledgerforge.operators.joins import MAX_BROADCAST_ROWS, sized_join
+from ledgerforge.operators.joins import join_on
 from ledgerforge.schema import (
     AGENCY_COLUMNS,
     AMOUNT_COLUMNS,
@@ -63,30 +63,15 @@ def agency_rejects(raw: DataFrame) -> DataFrame:
     return raw.where(any_null).select(*AGENCY_COLUMNS, missing.alias("MISSING"))
 
 
-def lookup_agency(
-    sales: DataFrame,
-    agencies: DataFrame,
-    code_column: str = "CODE_ENTITE",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    agencies_fit: bool | None = None,
-) -> DataFrame:
+def lookup_agency(sales: DataFrame, agencies: DataFrame, code_column: str = "CODE_ENTITE") -> DataFrame:
     """Attach every cleaned agency whose code equals the sale's space-trimmed code.
 
     The match is exact (case matters).  An unmatched sale, a NULL code included,
     appears once with NULL ``AG_*`` columns; a code held by several agencies repeats
-    the sale once per agency.  The directory is broadcast after a size check
-    (``agencies_fit`` passes one already made).
+    the sale once per agency.  The directory has a fixed size and is broadcast.
     """
     prefixed = agencies.select([F.col(c).alias(AGENCY_PREFIX + c) for c in AGENCY_COLUMNS])
-    return sized_join(
-        sales,
-        prefixed,
-        space_trim(F.col(code_column)),
-        AGENCY_PREFIX + "CODE_ENTITE",
-        how="left",
-        max_broadcast_rows=max_broadcast_rows,
-        right_fits=agencies_fit,
-    )
+    return join_on(sales, prefixed, space_trim(F.col(code_column)), AGENCY_PREFIX + "CODE_ENTITE", fixed_size=True)
 
 
 # ---------------------------------------------------------------- typing export files

@@ -1,131 +1,19 @@
-"""Joins with a size-checked broadcast and a skew-aware shuffle fallback.
+"""Equi-joins between tables whose key columns have different names.
 
-A side is broadcast only after a bounded count proves it small.  Otherwise the join
-shuffles, and keys that carry a large share of the probe side (one outlet code can
-hold every wallet row) are split off and joined against a broadcast of just their
-matching rows, so no single task receives a hot key.
+Adaptive execution picks the strategy from measured sizes and splits skewed keys.  Only
+tables that don't grow with the business, such as the agency directory, are broadcast by hint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may have and still be broadcast to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
-
-# A probe key holding at least this share of rows is handled as a hot key.
-HOT_KEY_SHARE = 0.01
-
-_KEY = "__join_key"
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; scans no further than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def fits_all(frames: Mapping[str, DataFrame], max_rows: int = MAX_BROADCAST_ROWS) -> dict[str, bool]:
-    """:func:`fits` for several independent frames, run as concurrent Spark jobs."""
-    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
-        futures = {name: pool.submit(fits, df, max_rows) for name, df in frames.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, min_rows: int = 10_000) -> list:
-    """Non-NULL keys holding at least ``share`` of the rows (and ``min_rows``).
-
-    At most ``1 / share`` keys qualify, so the list reaching the driver is bounded.
-    The count is aggregated map-side before the shuffle.
-    """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
-    total = df.count()
-    threshold = max(min_rows, int(total * share))
-    return [r[0] for r in counts.where(F.col("count") >= threshold).select(key).collect()]
-
-
-def sized_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: Column,
-    right_key: str,
-    how: str = "left",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    hot_share: float = HOT_KEY_SHARE,
-    hot_min_rows: int = 10_000,
-    right_fits: bool | None = None,
-) -> DataFrame:
-    """Equi-join ``left`` (probe side, any size) to ``right`` on ``left_key == right[right_key]``.
-
-    ``how`` is ``left`` or ``inner``; every left row is kept once per match, and with
-    ``left`` once with NULLs when nothing matches.  ``right_key`` stays in the output.
-    ``right_fits`` passes a size check already made (see :func:`fits_all`).
-    """
-    probe = left.withColumn(_KEY, left_key)
-    cond = F.col(_KEY) == F.col(right_key)
-    if right_fits if right_fits is not None else fits(right, max_broadcast_rows):
-        return probe.join(F.broadcast(right), cond, how).drop(_KEY)
-    # Shuffle path.  NULL keys match nothing; in a left join they would all hash to one
-    # task, so they skip the shuffle and get their NULL right-hand columns directly.
-    null_part = None
-    if how == "left":
-        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-        null_part = probe.where(F.col(_KEY).isNull()).select("*", *nulls)
-    probe = probe.where(F.col(_KEY).isNotNull())
-    if probe.isStreaming:
-        # A stream cannot be counted ahead of time; AQE splits skew inside each micro-batch.
-        joined = probe.join(right, cond, how)
-        return (joined.unionByName(null_part) if null_part is not None else joined).drop(_KEY)
-    hot = hot_keys(probe, _KEY, hot_share, hot_min_rows)
-    is_hot = F.col(_KEY).isin(hot)
-    right_hot = right.where(F.col(right_key).isin(hot))
-    if not hot or not fits(right_hot, max_broadcast_rows):
-        # No hot key, or its own rows are too many to broadcast: AQE splits skewed partitions.
-        joined = probe.join(right, cond, how)
-    else:
-        hot_part = probe.where(is_hot).join(F.broadcast(right_hot), cond, how)
-        cold_part = probe.where(~is_hot).join(right.where(~F.col(right_key).isin(hot)), cond, how)
-        joined = hot_part.unionByName(cold_part)
-    if null_part is not None:
-        joined = joined.unionByName(null_part)
-    return joined.drop(_KEY)
-
-
-def restrict_to_keys(
-    big: DataFrame, big_key: str, small: DataFrame, small_key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Rows of ``big`` whose key occurs in ``small`` (left semi join), when that helps.
-
-    Used before an outer join whose preserved side is small: the distinct keys are
-    broadcast and ``big`` is cut down map-side instead of shuffled whole.  When the
-    keys are too many to broadcast, ``big`` is returned unchanged.
-    """
-    keys = small.select(F.col(small_key).alias(big_key)).where(F.col(big_key).isNotNull()).distinct()
-    if not fits(keys, max_broadcast_rows):
-        return big
-    return big.join(F.broadcast(keys), big_key, "left_semi")
-
 
-def probe_join(
-    probe: DataFrame,
-    dimension: DataFrame,
-    probe_key: str,
-    dimension_key: str,
-    how: str = "left",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-    dimension_fits: bool | None = None,
-) -> DataFrame:
-    """Join a small probe side (one day's rows) to a dimension of any size.
+def join_on(left: DataFrame, right: DataFrame, left_key: Column | str, right_key: str, how: str = "left", fixed_size: bool = False) -> DataFrame:
+    """Join on ``left_key == right[right_key]``; both keys stay in the output.
 
-    A dimension within the bound is broadcast.  A larger one is first cut down to the
-    probe's keys by a broadcast semi-join, map-side, so a day's rows never make the
-    whole dimension shuffle; the cut-down rows then join through :func:`sized_join`.
-    ``dimension_fits`` passes a size check already made.
+    ``fixed_size`` says that ``right`` has as many rows however much data there is.
     """
-    if dimension_fits if dimension_fits is not None else fits(dimension, max_broadcast_rows):
-        return probe.join(F.broadcast(dimension), F.col(probe_key) == F.col(dimension_key), how)
-    narrowed = restrict_to_keys(dimension, dimension_key, probe, probe_key, max_broadcast_rows)
-    return sized_join(probe, narrowed, F.col(probe_key), dimension_key, how, max_broadcast_rows)
+    key = F.col(left_key) if isinstance(left_key, str) else left_key
+    return left.join(F.broadcast(right) if fixed_size else right, key == F.col(right_key), how)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerforge.functions.amounts import whole_units
 from ledgerforge.functions.dates import ordinal_to_date
 from ledgerforge.functions.text import space_trim
-from ledgerforge.operators.joins import sized_join
+from ledgerforge.operators.joins import join_on
 from ledgerforge.schema import AGENCY_COLUMNS, FEED, RUN_DAY
 
 
@@ -78,7 +78,7 @@ def reconcile_orders(extract: DataFrame, agencies: DataFrame) -> DataFrame:
     directory; the totals equal those of the ledger.
     """
     per_code = agencies.groupBy(F.col("CODE_ENTITE").alias("code")).agg(F.count(F.lit(1)).alias("agencies"))
-    weighted = sized_join(extract, per_code, space_trim(F.col("CODE_ENTITE")), "code", how="left")
+    weighted = join_on(extract, per_code, space_trim(F.col("CODE_ENTITE")), "code", fixed_size=True)
     mult = F.coalesce(F.col("agencies"), F.lit(1)).cast("bigint")
     return (
         weighted.groupBy(RUN_DAY)

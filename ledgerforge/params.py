@@ -13,9 +13,9 @@ from decimal import Decimal
 
 # Product names of the three equipment items (decoder, antenna, cable).
 DEFAULT_ITEM_LABELS = {
-    "ACTNTDEC": "DECODEUR TNT EASY TV",
-    "ACTNTANT": "ANTENNE POUR DECODEUR EASY TV",
-    "ACTNTCAB": "CABLE POUR ANTENNE EASY TV",
+    "ACTNTDEC": "DECODEUR",
+    "ACTNTANT": "ANTENNE POUR DECODEUR",
+    "ACTNTCAB": "CABLE POUR ANTENNE",
 }
 
 # Order document types that count as equipment sales.

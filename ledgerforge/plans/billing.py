@@ -26,7 +26,7 @@ from ledgerforge.operators.conform import (
     type_billing_export,
 )
 from ledgerforge.operators.filters import on_day
-from ledgerforge.operators.joins import fits_all, probe_join, sized_join
+from ledgerforge.operators.joins import join_on
 from ledgerforge.params import DEFAULT_PARAMS, DEFAULT_RUN_DAY, FeedParams, parse_run_day
 from ledgerforge.schema import AGENCY_SCHEMA, BILLING_EXPORT_COLUMNS, BILLING_EXPORT_SCHEMA
 from ledgerforge.sources.files import read_export, write_export
@@ -74,22 +74,11 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select([F.col(c).alias(prefix + c) for c in df.columns])
 
 
-def _chain_tail(head: DataFrame, t: BillingTables, one_day: bool = False, sizes: dict | None = None) -> DataFrame:
-    """Outer-match rows carrying transaction columns to shop, customer and contact.
-
-    For one day's rows (``one_day``) customers and contacts are joined as dimensions
-    of any size: broadcast when small, else first cut to the day's keys.  ``sizes``
-    holds size checks already made for ``entity``, ``customer`` and ``contact``.
-    """
-    sizes = sizes or {}
-    entity = _prefixed(t.entity, "e_")
-    out = sized_join(head, entity, F.col("t_entity_id"), "e_entity_id", how="left", right_fits=sizes.get("entity"))
-    customer, contact = _prefixed(t.customer, "cu_"), _prefixed(t.contact, "cc_")
-    if one_day:
-        out = probe_join(out, customer, "t_customer_code", "cu_custcode", how="left", dimension_fits=sizes.get("customer"))
-        return probe_join(out, contact, "cu_customer_id", "cc_customer_id", how="left", dimension_fits=sizes.get("contact"))
-    out = sized_join(out, customer, F.col("t_customer_code"), "cu_custcode", how="left", right_fits=sizes.get("customer"))
-    return sized_join(out, contact, F.col("cu_customer_id"), "cc_customer_id", how="left", right_fits=sizes.get("contact"))
+def _chain_tail(head: DataFrame, t: BillingTables) -> DataFrame:
+    """Outer-match rows carrying transaction columns to shop, customer and contact."""
+    out = join_on(head, _prefixed(t.entity, "e_"), "t_entity_id", "e_entity_id", fixed_size=True)
+    out = join_on(out, _prefixed(t.customer, "cu_"), "t_customer_code", "cu_custcode")
+    return join_on(out, _prefixed(t.contact, "cc_"), "cu_customer_id", "cc_customer_id")
 
 
 def _chain_columns(df: DataFrame) -> DataFrame:
@@ -120,14 +109,14 @@ def billing_chain(t: BillingTables) -> DataFrame:
     back through an anti join on the item's distinct catalog ids.
     """
     catalog = _prefixed(t.catalog, "c_")
-    items = sized_join(_prefixed(t.item, "i_"), catalog, F.col("i_catalog_id"), "c_catalog_id", how="inner")
+    items = join_on(_prefixed(t.item, "i_"), catalog, "i_catalog_id", "c_catalog_id", how="inner", fixed_size=True)
     present = t.item.select(F.col("catalog_id").alias("c_catalog_id")).where(F.col("c_catalog_id").isNotNull()).distinct()
     lonely = catalog.join(present, "c_catalog_id", "left_anti")
     item_cols = [F.lit(None).cast(f.dataType).alias("i_" + f.name) for f in t.item.schema.fields]
     items = items.unionByName(lonely.select("*", *item_cols))
     paid = t.txn.where(F.col("bill_type") == "P")
-    out = sized_join(items, _prefixed(t.payment, "p_"), F.col("i_product_bill_id"), "p_bill_id", how="left")
-    out = sized_join(out, _prefixed(paid, "t_"), F.col("p_transaction_id"), "t_transaction_id", how="left")
+    out = join_on(items, _prefixed(t.payment, "p_"), "i_product_bill_id", "p_bill_id")
+    out = join_on(out, _prefixed(paid, "t_"), "p_transaction_id", "t_transaction_id")
     return _chain_columns(_chain_tail(out, t))
 
 
@@ -136,25 +125,15 @@ def billing_day_chain(t: BillingTables, day: dt.date, catalog_ids) -> DataFrame:
 
     Equal to filtering :func:`billing_chain` on catalog id and transaction day.  The
     day filter makes the chain up to the transaction inner, so it starts from the
-    day's paid transactions (pushed into the scan) and works outward with
-    size-checked broadcasts instead of shuffling the item and payment tables.
+    day's paid transactions (pushed into the scan) and works outward; adaptive
+    execution broadcasts what the day leaves of each table when that is small.
     """
     txn = _prefixed(on_day(t.txn, "creation_date", day).where(F.col("bill_type") == "P"), "t_")
     catalog = _prefixed(t.catalog.where(F.col("catalog_id").isin(list(catalog_ids))), "c_")
-    # The size checks of the day's transactions and of the dimensions are independent:
-    # run them together rather than one after another.
-    sizes = fits_all(
-        {"txn": txn, "catalog": catalog, "entity": t.entity, "customer": t.customer, "contact": t.contact}
-    )
-    pay = sized_join(
-        _prefixed(t.payment, "p_"), txn, F.col("p_transaction_id"), "t_transaction_id", how="inner", right_fits=sizes["txn"]
-    )
-    items = t.item.where(F.col("catalog_id").isin(list(catalog_ids)))
-    items = sized_join(
-        _prefixed(items, "i_"), catalog, F.col("i_catalog_id"), "c_catalog_id", how="inner", right_fits=sizes["catalog"]
-    )
-    head = sized_join(items, pay, F.col("i_product_bill_id"), "p_bill_id", how="inner")
-    return _chain_columns(_chain_tail(head, t, one_day=True, sizes=sizes))
+    pay = join_on(_prefixed(t.payment, "p_"), txn, "p_transaction_id", "t_transaction_id", how="inner")
+    items = _prefixed(t.item.where(F.col("catalog_id").isin(list(catalog_ids))), "i_")
+    items = join_on(items, catalog, "i_catalog_id", "c_catalog_id", how="inner", fixed_size=True)
+    return _chain_columns(_chain_tail(join_on(items, pay, "i_product_bill_id", "p_bill_id", how="inner"), t))
 
 
 def shape_billing(chain: DataFrame, params: FeedParams) -> DataFrame:

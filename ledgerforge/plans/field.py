@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerforge.functions.dates import day_text
 from ledgerforge.operators.conform import attribute_channel, lookup_agency, pad_geography, type_wallet_export
-from ledgerforge.operators.joins import probe_join
+from ledgerforge.operators.joins import join_on
 from ledgerforge.plans.wallet import as_export_text
 from ledgerforge.sources.tables import day_window
 
@@ -35,7 +35,7 @@ def join_sellers(sales: DataFrame, users: DataFrame, day: dt.date) -> DataFrame:
     """
     day_sales = sales.select(*SALE_FIELDS).where(day_window(F.col("created_at"), day))
     sellers = users.select(F.col("id").alias("u_id"), "username", "partner")
-    joined = probe_join(day_sales, sellers, "user_id", "u_id", how="inner")
+    joined = join_on(day_sales, sellers, "user_id", "u_id", how="inner")
     return joined.select(*SALE_FIELDS, "username", "partner")
 
 

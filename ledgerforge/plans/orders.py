@@ -23,7 +23,7 @@ from ledgerforge.operators.conform import (
     pad_geography,
 )
 from ledgerforge.operators.filters import between_ordinal_days, keep_equipment_lines, on_ordinal_day
-from ledgerforge.operators.joins import fits_all, probe_join, sized_join
+from ledgerforge.operators.joins import join_on
 from ledgerforge.params import (
     DEFAULT_PARAMS,
     DEFAULT_RUN_DAY,
@@ -39,21 +39,13 @@ ORDER_ACTION = "COMMANDE D'EQUIPEMENT"
 PARTY_COLUMNS = ["ABALKY", "ABALPH", "ABAT1"]
 
 
-def join_address_book(
-    lines: DataFrame, book: DataFrame, one_day: bool = False, book_fits: bool | None = None
-) -> DataFrame:
+def join_address_book(lines: DataFrame, book: DataFrame) -> DataFrame:
     """Order lines with their ordering party (inner join on ``SDAN8 = ABAN8``).
 
-    Lines without a party vanish.  One party can own a large share of the lines, so
-    the join goes through the size-checked, hot-key-aware :func:`sized_join`; one
-    day's lines (``one_day``) use :func:`probe_join`, which never shuffles the whole
-    address book for them.  ``book_fits`` passes a size check already made.
+    Lines without a party vanish.  One party can own a large share of the lines;
+    adaptive execution splits its partition.
     """
-    parties = book.select("ABAN8", *PARTY_COLUMNS)
-    if one_day:
-        joined = probe_join(lines, parties, "SDAN8", "ABAN8", how="inner", dimension_fits=book_fits)
-    else:
-        joined = sized_join(lines, parties, F.col("SDAN8"), "ABAN8", how="inner", right_fits=book_fits)
+    joined = join_on(lines, book.select("ABAN8", *PARTY_COLUMNS), "SDAN8", "ABAN8", how="inner")
     return joined.select(*[F.col(c) for c in lines.columns], *PARTY_COLUMNS)
 
 
@@ -75,16 +67,14 @@ def shape_orders(joined: DataFrame, params: FeedParams) -> DataFrame:
     )
 
 
-def extract_orders(
-    lines: DataFrame, book: DataFrame, day: dt.date, params: FeedParams = DEFAULT_PARAMS, book_fits: bool | None = None
-) -> DataFrame:
+def extract_orders(lines: DataFrame, book: DataFrame, day: dt.date, params: FeedParams = DEFAULT_PARAMS) -> DataFrame:
     """One run day's equipment order lines with their party, in eleven columns.
 
     The day and allow-list filters run before the join, and the day literal reaches
     the scan as a pushed filter.
     """
     picked = keep_equipment_lines(on_ordinal_day(lines, "SDADDJ", day), params.doc_types, params.item_labels)
-    return shape_orders(join_address_book(picked, book, one_day=True, book_fits=book_fits), params)
+    return shape_orders(join_address_book(picked, book), params)
 
 
 def extract_orders_range(
@@ -93,7 +83,6 @@ def extract_orders_range(
     first: dt.date,
     last: dt.date,
     params: FeedParams = DEFAULT_PARAMS,
-    book_fits: bool | None = None,
 ) -> DataFrame:
     """The orders extract of every run day from ``first`` to ``last``, with ``RUN_DAY``.
 
@@ -105,16 +94,16 @@ def extract_orders_range(
         F.col(RUN_DAY).between(F.lit(first), F.lit(last))
     )
     picked = keep_equipment_lines(dated, params.doc_types, params.item_labels)
-    return shape_orders(join_address_book(picked, book, book_fits=book_fits), params)
+    return shape_orders(join_address_book(picked, book), params)
 
 
-def orders_ledger(extract: DataFrame, agencies: DataFrame, agencies_fit: bool | None = None) -> DataFrame:
+def orders_ledger(extract: DataFrame, agencies: DataFrame) -> DataFrame:
     """Attribute orders-extract rows to cleaned agencies and lay out the 23-column ledger.
 
     Channel, channel type and group come from the agency; amounts are truncated to
     whole units.  A ``RUN_DAY`` column on the extract is carried through.
     """
-    joined = lookup_agency(extract, agencies, agencies_fit=agencies_fit)
+    joined = lookup_agency(extract, agencies)
     return conform_ledger(pad_geography(attribute_channel(joined, "agency")))
 
 
@@ -144,9 +133,8 @@ def orders_day_ledger_job(
     """Daily orders job: one run day's order lines attributed to agencies, as ledger rows."""
     run_day = parse_run_day(day)
     lines, book, agencies = load_sources(spark, tables_dir)
-    sizes = fits_all({"book": book, "agencies": agencies})
-    extract = extract_orders(lines, book, run_day, params, book_fits=sizes["book"])
-    return orders_ledger(extract, agencies, agencies_fit=sizes["agencies"])
+    extract = extract_orders(lines, book, run_day, params)
+    return orders_ledger(extract, agencies)
 
 
 def orders_ledger_backfill_job(
@@ -161,6 +149,5 @@ def orders_ledger_backfill_job(
     if first_day > last_day:
         raise ValueError(f"first day {first_day} is after last day {last_day}")
     lines, book, agencies = load_sources(spark, tables_dir)
-    sizes = fits_all({"book": book, "agencies": agencies})
-    extract = extract_orders_range(lines, book, first_day, last_day, params, book_fits=sizes["book"])
-    return orders_ledger(extract, agencies, agencies_fit=sizes["agencies"])
+    extract = extract_orders_range(lines, book, first_day, last_day, params)
+    return orders_ledger(extract, agencies)

@@ -65,14 +65,14 @@ def test_orders_ledger(spark):
 def test_billing_export_ledger(spark):
     raw = spark.createDataFrame(
         [
-            ("15/03/2019", "AG1 ", "N", "EASY", "SALE", "E1", "Box", "11800", "10000", "r1", "NA"),
-            ("15/03/2019", "AG2", "E", "EASY", "SALE", "E1", "Box", "5900", "5000", "r2", "NA"),
-            ("31/02/2019", "AG3", "X", "EASY", "SALE", "E2", "Cable", "118.5", "100.4", "r3", None),
-            ("5/3/2019 10:30", "AG4", "L", "EASY", "SALE", "E2", "Cable", "1e3", "847", "r4", "NA"),
-            ("2019-03-15", "AG1", "N", "EASY", "SALE", "E1", "Box", "118", "100", "r5", "NA"),
-            ("15/03/2019", "AG1", "N", "EASY", "SALE", "E1", "Box", "1,5", "1", "r6", "NA"),
-            ("15/03/2019", "AG1", "N", "EASY", "SALE", "E1", "Box", "118", None, "r7", "NA"),
-            ("15/03/2019", None, "N", "EASY", "SALE", "E1", "Box", "118", "100", "r8", "NA"),
+            ("15/03/2019", "AG1 ", "N", "APP", "SALE", "E1", "Box", "11800", "10000", "r1", "NA"),
+            ("15/03/2019", "AG2", "E", "APP", "SALE", "E1", "Box", "5900", "5000", "r2", "NA"),
+            ("31/02/2019", "AG3", "X", "APP", "SALE", "E2", "Cable", "118.5", "100.4", "r3", None),
+            ("5/3/2019 10:30", "AG4", "L", "APP", "SALE", "E2", "Cable", "1e3", "847", "r4", "NA"),
+            ("2019-03-15", "AG1", "N", "APP", "SALE", "E1", "Box", "118", "100", "r5", "NA"),
+            ("15/03/2019", "AG1", "N", "APP", "SALE", "E1", "Box", "1,5", "1", "r6", "NA"),
+            ("15/03/2019", "AG1", "N", "APP", "SALE", "E1", "Box", "118", None, "r7", "NA"),
+            ("15/03/2019", None, "N", "APP", "SALE", "E1", "Box", "118", "100", "r8", "NA"),
         ],
         BILLING_EXPORT_SCHEMA,
     )

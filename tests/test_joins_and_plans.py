@@ -4,8 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ledgerforge.operators.joins import sized_join
-from ledgerforge.plans import orders, report_jobs
+from ledgerforge.operators.joins import join_on
+from ledgerforge.plans import billing, orders, report_jobs
 from tests.conftest import SMALL
 from tests.multiset import assert_same_rows
 
@@ -14,7 +14,7 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_shuffle_path_with_hot_key_matches_broadcast(spark):
+def test_skewed_and_null_keys_match_alike_when_shuffled(spark):
     # One key holds most probe rows, some keys repeat on the right, some probe keys are NULL.
     probe = spark.range(3000).select(
         F.when(F.col("id") % 10 < 7, F.lit("HOT")).when(F.col("id") % 10 == 7, F.lit(None))
@@ -25,10 +25,11 @@ def test_shuffle_path_with_hot_key_matches_broadcast(spark):
         [("HOT", "a"), ("HOT", "b"), ("k1", "c"), ("k2", "d"), ("k2", "e"), ("zz", "f")], "rk string, v string"
     )
     for how in ("left", "inner"):
-        small = sized_join(probe, right, F.col("code"), "rk", how=how)
-        forced = sized_join(probe, right, F.col("code"), "rk", how=how, max_broadcast_rows=0, hot_min_rows=10)
-        assert "BroadcastHashJoin" in plan(small)
-        assert_same_rows(forced.collect(), small.collect())
+        small = join_on(probe, right, "code", "rk", how=how, fixed_size=True)
+        shuffled = join_on(probe.hint("merge"), right, "code", "rk", how=how)
+        assert "BroadcastHashJoin" in plan(small) and "SortMergeJoin" in plan(shuffled)
+        assert small.count() > 3000
+        assert_same_rows(shuffled.collect(), small.collect())
 
 
 def test_lookup_broadcasts_and_day_filter_reaches_scan(spark):
@@ -69,13 +70,7 @@ def test_scans_read_only_needed_columns(spark):
     assert "TRANSACTION_ID" not in schema and "PARTITION_DAY" not in schema
 
 
-def test_probe_join_cuts_a_large_dimension_to_the_probe_keys(spark):
-    from ledgerforge.operators.joins import probe_join
-
-    probe = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (9, "d"), (None, "e")], "k bigint, v string")
-    dimension = spark.range(1000).select(F.col("id").alias("dk"), (F.col("id") * 10).alias("w"))
-    for how in ("left", "inner"):
-        small = probe_join(probe, dimension, "k", "dk", how=how)
-        forced = probe_join(probe, dimension, "k", "dk", how=how, max_broadcast_rows=100)
-        assert_same_rows(forced.collect(), small.collect())
-    assert "LeftSemi" in formatted(probe_join(probe, dimension, "k", "dk", max_broadcast_rows=100))
+def test_no_single_task_stands_before_a_join(spark):
+    tables = billing.BillingTables.read(spark, SMALL)
+    for df in (orders.orders_ledger_backfill_job(spark, SMALL), billing.billing_chain(tables)):
+        assert "SinglePartition" not in formatted(df)
