@@ -101,7 +101,7 @@ def _block_firsts(docs: DataFrame, blocks: int) -> list[int]:
     if not cuts:
         return [0]
     ranges = docs.where("doc_id is not null").groupBy(_last_at_or_below(F.col("doc_id"), sorted({*cuts})))
-    return sorted(r[0] for r in ranges.agg(F.min("doc_id")).collect())
+    return sorted(r["first"] for r in ranges.agg(F.min("doc_id").alias("first")).collect())
 
 
 def beside_next(docs: DataFrame, columns: list[str], blocks: int | None = None) -> DataFrame:
