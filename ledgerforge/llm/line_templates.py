@@ -59,20 +59,34 @@ def _signed(values: list[int]) -> pa.Array:
     return pa.array(np.array(values, np.uint64).view(np.int64))
 
 
-def recurring_templates(texts: DataFrame, min_documents: int, min_share: float) -> DataFrame:
-    """``(template)`` found in ``min_documents`` unrelated documents, and in that share of all that hold it."""
+def parsed_lines(texts: DataFrame) -> DataFrame:
+    """``(row_key, line, template, kin, first)``: the templates of every line.
+
+    ``first`` marks a template's first line in its document.
+    """
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, of = [], []
-            for text in batch["text"]:
-                own = {x for line in line_templates(text.as_py() or b"") for x in line}
-                found += own
-                of += [kin(text.as_py() or b"")] * len(own)
-            yield pa.RecordBatch.from_arrays([_signed(found), _signed(of)], ["template", "kin"])
-
-    met = texts.select("text").mapInArrow(parsed, "template long, kin long").groupBy("template", "kin").count()
-    counted = met.groupBy("template").agg(F.count("*").alias("unrelated"), F.sum("count").alias("documents"))
+            rows, numbers, found, first, kins = [], [], [], [], []
+            for row, text in enumerate(batch["text"]):
+                text, seen = text.as_py() or b"", set()
+                for number, line in enumerate(line_templates(text)):
+                    rows += [row] * len(line)
+                    numbers += [number] * len(line)
+                    found += line
+                    first += [template not in seen for template in line]
+                    seen.update(line)
+                kins.append(kin(text))
+            at = pa.array(rows, pa.int64())
+            columns = [batch["row_key"].take(at), pa.array(numbers, pa.int32()), _signed(found), _signed(kins).take(at), pa.array(first, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["row_key", "line", "template", "kin", "first"])
+
+    return texts.select("row_key", "text").mapInArrow(parsed, "row_key long, line int, template long, kin long, first boolean")
+
+
+def recurring_templates(lines: DataFrame, min_documents: int, min_share: float) -> DataFrame:
+    """``(template)`` found in ``min_documents`` unrelated documents, and in that share of all that hold it."""
+    counted = lines.where("first").groupBy("template", "kin").count().groupBy("template").agg(F.count("*").alias("unrelated"), F.sum("count").alias("documents"))
     return counted.where((F.col("unrelated") >= min_documents) & (F.col("unrelated") >= min_share * F.col("documents"))).select("template")
 
 
@@ -86,20 +100,8 @@ def without_recurring_lines(docs: DataFrame, min_documents: int = 20, min_share:
     rows are treated alike.
     """
     packed = text_and_rest(docs)
-    recurring = stage(recurring_templates(packed, min_documents, min_share), "line-templates")
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, numbers, found = [], [], []
-            for row, text in enumerate(batch["text"]):
-                for number, line in enumerate(line_templates(text.as_py() or b"")):
-                    rows += [row] * len(line)
-                    numbers += [number] * len(line)
-                    found += line
-            keys = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["row_key"].take(keys), pa.array(numbers, pa.int64()), _signed(found)], ["row_key", "line", "template"])
-
-    lines = packed.select("row_key", "text").mapInArrow(listed, "row_key long, line long, template long")
+    lines = stage(parsed_lines(packed), "lines")
+    recurring = stage(recurring_templates(lines, min_documents, min_share), "line-templates")
     dropped = lines.join(recurring, "template").groupBy("row_key").agg(F.collect_set("line").alias("dropped"))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
