@@ -181,9 +181,16 @@ def order_amount_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def ledger_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 20240118) -> DataFrame:
-    """A reproducible Bernoulli sample of the orders ledger history."""
-    backfill = orders.orders_ledger_backfill_job(spark, tables_dir)
-    return backfill.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A Bernoulli sample of the orders ledger history that depends on the rows and ``seed`` alone.
+
+    A row is picked by a hash of its content and its number among identical rows, so
+    neither file splits nor the order of rows matter.
+    """
+    ledger = orders.orders_ledger_backfill_job(spark, tables_dir)
+    copies = ledger.groupBy(*ledger.columns).agg(F.count("*").cast("int").alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    picked = F.pmod(F.xxhash64(F.lit(seed), "_copy", *ledger.columns), F.lit(1 << 30)) < fraction * (1 << 30)
+    return numbered.where(picked).select(ledger.columns)
 
 
 
