@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Iterable, Iterator
+import re
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +31,30 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: Encoded pieces and checked pairs of tokens held at most; a full table starts anew.  States
 #: are bounded by the vocabulary.
 PAIRS = 500_000
-PIECES = 200_000
+PIECES = 400_000
 #: Token ids decoded at once.
 BLOCK = 1 << 14
 
 
+def _ranges(name: str) -> str:
+    """The characters of the basic plane with property ``name``, as ranges."""
+    plane = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    return "".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in regex.findall(f"{name}+", plane))
+
+
+SPACE, LETTER, NUMBER = map(_ranges, (r"\s", r"\p{L}", r"\p{N}"))
+#: ``SPLIT`` for the built-in matcher, which knows no properties but is three times as fast.
+BASIC_SPLIT = re.compile(
+    f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{SPACE}{LETTER}{NUMBER}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
+)
+
+
+def split(text: str) -> list[str]:
+    """The pieces of a text; one with characters beyond the basic plane takes the slower matcher."""
+    basic = len(text.encode("utf-16-le")) == 2 * len(text)
+    return BASIC_SPLIT.findall(text) if basic else regex.findall(SPLIT, text)
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Tokens and their ids from a rank file: a base64 token and its rank on each line."""
     with open(path, "rb") as lines:
@@ -63,7 +84,7 @@ class Transducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.beginnings = {token[:i] for token in ranks for i in range(1, len(token))}
         self.split: dict[bytes, list[bytes]] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.pieces: dict[str, bytes] = {}
         self.pairs: set[tuple[int, int]] = set()
         self.start = State(b"", [b""], [0])
         self.states = {b"": self.start}
@@ -114,6 +135,14 @@ class Transducer:
         last = next(t for i, t in suffixes if t in self.ranks and self.neighbours(state.last[i], t))
         return State(text, [*state.last, last], [i for i, t in suffixes if t in self.beginnings] + [len(text)])
 
+    def held_back(self, pending: bytes) -> State:
+        """The state that holds back ``pending``, built on the longest known beginning."""
+        known = next(i for i in range(len(pending), -1, -1) if pending[:i] in self.states)
+        state = self.states[pending[:known]]
+        for byte in pending[known:]:
+            state = self.longer(state, byte)
+        return state
+
     def compile_step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         """Read one more byte, and emit what all open readings share."""
         read = self.longer(state, byte)
@@ -125,10 +154,7 @@ class Transducer:
         settled = ends.pop()
         open_bytes = read.pending[settled:]
         if open_bytes not in self.states:
-            held = self.states[b""]
-            for held_byte in open_bytes:
-                held = self.longer(held, held_byte)
-            self.states[open_bytes] = held
+            self.states[open_bytes] = read if not settled else self.held_back(open_bytes)
         state.steps[byte] = self.states[open_bytes], self.ids_up_to(read.last, settled)
         return state.steps[byte]
 
@@ -151,19 +177,19 @@ class Transducer:
             self.pairs |= new
         return tuple(ids)
 
-    def encode(self, pieces: Iterable[str]) -> list[int]:
-        """The ids of a text, given in pieces."""
-        ids: list[int] = []
-        for piece in pieces:
-            found = self.pieces.get(piece)
-            if found is None:
-                if len(self.pieces) >= PIECES:
-                    self.pieces.clear()
-                if len(self.pairs) >= PAIRS:
-                    self.pairs.clear()
-                found = self.pieces[piece] = self.piece(piece.encode())
-            ids += found
-        return ids
+    def new_piece(self, piece: str) -> bytes:
+        """The ids of a piece not held yet, four bytes each."""
+        if len(self.pieces) >= PIECES:
+            self.pieces.clear()
+        if len(self.pairs) >= PAIRS:
+            self.pairs.clear()
+        self.pieces[piece] = found = array("i", self.piece(piece.encode())).tobytes()
+        return found
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text."""
+        held = self.pieces.get
+        return np.frombuffer(b"".join([held(piece) or self.new_piece(piece) for piece in split(text)]), np.int32)
 
 
 def decoded(ids: np.ndarray, tokens: list[bytes]) -> str:
@@ -176,14 +202,14 @@ def decoded(ids: np.ndarray, tokens: list[bytes]) -> str:
     return "".join(decoder.decode(b"".join(map(tokens.__getitem__, block))) for block in blocks) + decoder.decode(b"", True)
 
 
-def with_token_ids(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT) -> DataFrame:
+def with_token_ids(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id, ids``: the BPE encoding of every whole text; no ids for NULL or ``''``."""
     shared = docs.sparkSession.sparkContext.broadcast(Transducer(ranks))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer, split = shared.value, regex.compile(pattern)  # a worker's tasks share what it compiles
+        transducer = shared.value  # a worker's tasks share what it compiles
         for batch in batches:
-            ids = [np.array(transducer.encode(m[0] for m in split.finditer(text.as_py() or "")), np.int32) for text in batch["text"]]
+            ids = [transducer.encode(text.as_py() or "") for text in batch["text"]]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], column], ["doc_id", "ids"])

@@ -10,7 +10,6 @@ import zlib
 
 import numpy as np
 import pytest
-import regex
 import tiktoken
 import xxhash
 from tokenizers import Tokenizer
@@ -185,10 +184,10 @@ def test_segments_match_all_ranges():
 def test_transducer_encodes_like_the_library_and_decodes_back(docs):
     ranks = byte_pairs.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
-    transducer, split, rng = byte_pairs.Transducer(ranks), regex.compile(byte_pairs.SPLIT), random.Random(1)
+    transducer, rng = byte_pairs.Transducer(ranks), random.Random(1)
     for _ in range(2000):
         text = "".join(rng.choices(["a", "e", "th", "in", " ", "  ", "é", "日", "==", "\n", "23", "\U0001f600", "'s", "the"], k=20))
-        assert transducer.encode(split.findall(text)) == library.encode_ordinary(text)
+        assert transducer.encode(text).tolist() == library.encode_ordinary(text)
     found = by_id(byte_pairs.with_text(byte_pairs.with_token_ids(docs, ranks), ranks))
     for i, text in documents().items():
         assert found[i].ids == library.encode_ordinary(text or "") and found[i].text == (text or "")
