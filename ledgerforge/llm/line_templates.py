@@ -25,7 +25,8 @@ from ledgerforge.llm.rows import restored, text_and_rest
 from ledgerforge.llm.staging import stage
 
 LEADING = 3
-VARIABLE = re.compile(rb"\S*\d\S*")
+#: A token with a digit; matched from its first character on, without going back.
+VARIABLE = re.compile(rb"(?<!\S)[^\s\d]*+\d\S*")
 
 
 def templates(line: bytes) -> list[int]:
