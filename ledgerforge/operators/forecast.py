@@ -1,10 +1,8 @@
-"""Next-month gross forecast per outlet from its monthly history.
+"""Next-month gross forecast per outlet from its recent months.
 
-Each outlet's months from its first sale to the end of the history are a series in
-which months without sales count as 0.  A least-squares line through that series
-is extrapolated one month.  The sums the fit needs are computed from the months
-with sales only, with the zero months entering through closed forms, so the series
-is never densified.
+Sales of one outlet are rare and uneven, so a trend through them mostly extends noise.
+The mean over a fixed number of recent months, those without sales included, errs less.
+It also leaves out dates with a mistyped year, which lie outside these months.
 """
 
 from __future__ import annotations
@@ -26,33 +24,22 @@ def index_month(index: F.Column) -> F.Column:
     return F.concat(F.lpad(year.cast("string"), 4, "0"), F.lpad(month.cast("string"), 2, "0"))
 
 
-def trend_forecast(monthly: DataFrame, last_month: str, key: str = "CODE") -> DataFrame:
-    """Per ``key``: the least-squares trend of monthly ``GROSS`` extrapolated to the month after ``last_month``.
+def recent_mean_forecast(monthly: DataFrame, last_month: str, months: int = 12, key: str = "CODE") -> DataFrame:
+    """Per ``key``: the expected ``GROSS`` of the month after ``last_month``.
 
-    ``monthly`` has one row per (key, ``MONTH``) with sales.  With u = months since
-    the key's first sale (0 .. T-1) and y the gross (0 where absent), the slope is
-    ``(T*Suy - Su*Sy) / (T*Suu - Su^2)``; a one-month history forecasts its only value.
+    ``monthly`` has one row per (key, ``MONTH``) with sales.  The forecast is the mean
+    over the ``months`` months up to ``last_month``, and 0 where returns outweigh sales.
+    Rows outside these months don't count, but each key of ``monthly`` gets a row.
     """
     end = month_index(F.lit(last_month))
-    x, y = month_index("MONTH").cast("double"), F.col("GROSS").cast("double")
-    agg = monthly.groupBy(key).agg(
-        F.min(month_index("MONTH")).alias("first"),
-        F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"),
-    )
-    t = (end - F.col("first") + 1).cast("double")
-    # Sum of u*y with u = x - first.
-    suy = F.col("sxy") - F.col("first").cast("double") * F.col("sy")
-    su = t * (t - 1) / 2
-    suu = (t - 1) * t * (2 * t - 1) / 6
-    slope = F.when(t >= 2, (t * suy - su * F.col("sy")) / (t * suu - su * su)).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * su) / t
-    return agg.select(
+    recent = month_index("MONTH").between(end - months + 1, end)
+    return monthly.groupBy(key).agg(
+        F.count_if(recent).alias("MONTHS_WITH_SALES"),
+        F.coalesce(F.sum(F.when(recent, F.col("GROSS"))), F.lit(0)).cast("bigint").alias("RECENT_GROSS"),
+    ).select(
         key,
-        index_month(F.col("first")).alias("FIRST_MONTH"),
-        t.cast("bigint").alias("MONTHS"),
-        F.col("sy").cast("bigint").alias("TOTAL_GROSS"),
-        slope.alias("TREND"),
+        "MONTHS_WITH_SALES",
+        "RECENT_GROSS",
         index_month(end + 1).alias("FORECAST_MONTH"),
-        (intercept + slope * t).alias("FORECAST_GROSS"),
+        (F.greatest("RECENT_GROSS", F.lit(0)) / months).alias("FORECAST_GROSS"),
     )

@@ -18,7 +18,7 @@ from ledgerforge.operators import quality, renewals, reports
 from ledgerforge.operators.churn import churn_scores, renewal_days
 from ledgerforge.operators.components import connected_components, with_component_size
 from ledgerforge.operators.filters import keep_merchant
-from ledgerforge.operators.forecast import trend_forecast
+from ledgerforge.operators.forecast import recent_mean_forecast
 from ledgerforge.operators.sketches import amount_quantiles
 from ledgerforge.params import DEFAULT_PARAMS, DEFAULT_RUN_DAY, HISTORY_FIRST_DAY, HISTORY_LAST_DAY, FeedParams
 from ledgerforge.plans import billing, orders
@@ -214,11 +214,10 @@ def outlet_identity_components(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def agency_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each outlet's gross forecast for the month after the published history, from its monthly trend."""
+def agency_sales_forecast(spark: SparkSession, tables_dir: str, last_day: dt.date = HISTORY_LAST_DAY) -> DataFrame:
+    """Each outlet's gross forecast for the month after that of ``last_day``, from its last twelve months."""
     monthly = reports.monthly_outlet_gross(published_history(spark, tables_dir))
-    last_month = monthly.agg(F.max("MONTH")).first()[0]
-    return trend_forecast(monthly, last_month)
+    return recent_mean_forecast(monthly, f"{last_day:%Y%m}")
 
 
 def wallet_renewal_churn(spark: SparkSession, tables_dir: str, params: FeedParams = DEFAULT_PARAMS) -> DataFrame:

@@ -1,12 +1,13 @@
 """Components, forecasts, sketches and samples checked against brute force or their error bounds."""
 
 import math
+import os
 
-import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerforge.operators import reports
 from ledgerforge.operators.components import connected_components, with_component_size
-from ledgerforge.operators.forecast import trend_forecast
+from ledgerforge.operators.forecast import month_index, recent_mean_forecast
 from ledgerforge.plans import report_jobs
 from tests.conftest import SMALL, duck
 from tests.multiset import assert_same_rows
@@ -64,25 +65,29 @@ def test_outlet_components_match_union_find(spark):
     assert {r.ABAN8: (r.COMPONENT, r.SIZE) for r in got} == union_find(nodes, edges)
 
 
-def test_trend_forecast_equals_dense_least_squares(spark):
-    # Sparse monthly series; missing months count as zero up to the last month.
-    series = {"A": {"202301": 10, "202302": 20, "202304": 40}, "B": {"202312": 5}, "C": {"202306": 7, "202312": -3}}
-    rows = [(k, m, g) for k, months in series.items() for m, g in months.items()]
-    got = {r.CODE: r for r in trend_forecast(spark.createDataFrame(rows, "CODE string, MONTH string, GROSS bigint"), "202312").collect()}
-    for code, months in series.items():
-        first = min(months)
-        idx = [int(m[:4]) * 12 + int(m[4:]) - 1 for m in months]
-        start, end = min(idx), 2023 * 12 + 11
-        y = np.zeros(end - start + 1)
-        for m, g in months.items():
-            y[int(m[:4]) * 12 + int(m[4:]) - 1 - start] = g
-        if len(y) >= 2:
-            slope, intercept = np.polyfit(np.arange(len(y)), y, 1)
-            expected = intercept + slope * len(y)
-        else:
-            expected = y[0]
-        assert got[code].FIRST_MONTH == first and got[code].FORECAST_MONTH == "202401"
-        assert math.isclose(got[code].FORECAST_GROSS, expected, rel_tol=1e-9, abs_tol=1e-6)
+def test_forecast_is_the_mean_of_recent_months(spark):
+    rows = [("A", "202301", 900), ("A", "202302", 20), ("A", "202401", 40), ("B", "202312", -5), ("C", "002312", 7), ("D", "202402", 60)]
+    monthly = spark.createDataFrame(rows, "CODE string, MONTH string, GROSS bigint")
+    got = {tuple(r) for r in recent_mean_forecast(monthly, "202401").collect()}
+    assert got == {
+        ("A", 2, 60, "202402", 5.0),
+        ("B", 1, -5, "202402", 0.0),
+        ("C", 0, 0, "202402", 0.0),
+        ("D", 0, 0, "202402", 0.0),
+    }
+
+
+def test_forecast_of_a_held_out_month_beats_the_outlets_mean_and_zero(spark):
+    ledger = report_jobs.published_history(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    monthly = reports.monthly_outlet_gross(ledger).where("MONTH between '202301' and '202412'").persist()
+    past, actual = monthly.where("MONTH < '202412'"), monthly.where("MONTH = '202412'").select("CODE", "GROSS")
+    since_first = 24299 - F.min(month_index("MONTH"))  # months from the first sale to November 2024
+    means = past.groupBy("CODE").agg((F.sum("GROSS") / since_first).alias("MEAN"))
+    joined = recent_mean_forecast(past, "202411").join(means, "CODE").join(actual, "CODE", "left").fillna(0, "GROSS")
+    errors = [F.avg(F.abs(F.col("GROSS") - guess)) for guess in (F.col("FORECAST_GROSS"), F.col("MEAN"), F.lit(0))]
+    forecast, mean, zero = joined.agg(*errors).first()
+    monthly.unpersist()
+    assert forecast < min(mean, zero)
 
 
 def test_distinct_sender_estimates_within_bounds(spark):
