@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,11 +38,13 @@ def day_window(ts: Column, day: dt.date) -> Column:
 def workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run, under the session's shared checkpoint folder.
 
-    The checkpoint folder is the storage every executor shares.  When the session
-    names none, one is derived from the warehouse location and set on the session.
+    The checkpoint folder is the storage every executor shares, so a cluster's session
+    must name one.  A local session without one gets a folder beside its warehouse.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)

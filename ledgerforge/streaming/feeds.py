@@ -20,6 +20,8 @@ from ledgerforge.sinks.search import ledger_documents
 from ledgerforge.sources.files import NULL_MARKER, SEPARATOR
 
 BATCH = "batch_id"
+#: Landed files that one micro-batch reads at most; the next batch goes on with the others.
+FILES_PER_BATCH = 1000
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -65,14 +67,18 @@ def start_orders_ledger_stream(
     available_now: bool = True,
     interval: str = "1 minute",
     params: FeedParams = DEFAULT_PARAMS,
+    first: dt.date = HISTORY_FIRST_DAY,
+    last: dt.date = dt.date.max,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append the ledger of order-line files landing in ``source_path`` to a table partitioned by ``RUN_DAY``.
 
     The file sink commits each batch through its log, so a restart neither loses nor
-    repeats rows; readers of ``table_path`` see committed batches only.
+    repeats rows; readers of ``table_path`` see committed batches only.  Lines updated
+    before ``first`` or after ``last`` are left out.
     """
-    lines = spark.readStream.schema(schema).parquet(source_path)
-    ledger = _by_day(orders_ledger_stream(lines, book, agencies, params=params))
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_path)
+    ledger = _by_day(orders_ledger_stream(lines, book, agencies, first, last, params))
     writer = (
         ledger.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_path)
@@ -100,9 +106,10 @@ def start_wallet_ledger_stream(
     available_now: bool = True,
     interval: str = "1 minute",
     params: FeedParams = DEFAULT_PARAMS,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append the wallet ledger of partitions landing in ``source_path`` to a table partitioned by ``RUN_DAY``."""
-    txn = spark.readStream.schema(schema).parquet(source_path)
+    txn = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_path)
     writer = (
         _by_day(wallet_ledger_stream(txn, agencies, params))
         .writeStream.format("parquet")
