@@ -21,9 +21,17 @@ def strip_controls(c: Column) -> Column:
     return F.btrim(c, F.lit(CONTROL_AND_SPACE))
 
 
+def upper_letters(c: Column) -> Column:
+    """Upper-case letter by letter; a letter with no single capital, such as ``ß``, stays."""
+    whole = F.upper(c)
+    letters = F.regexp_extract_all(c, F.lit("(?s)(.)"), F.lit(1))
+    one = F.transform(letters, lambda x: F.when(F.char_length(F.upper(x)) == 1, F.upper(x)).otherwise(x))
+    return F.when(F.char_length(whole) == F.char_length(c), whole).otherwise(F.array_join(one, ""))
+
+
 def normalize_name(c: Column) -> Column:
-    """Upper-case (Unicode mapping) and space-trim; empty text becomes NULL."""
-    return F.nullif(space_trim(F.upper(c)), F.lit(""))
+    """Upper-case letter by letter and space-trim; empty text becomes NULL."""
+    return F.nullif(space_trim(upper_letters(c)), F.lit(""))
 
 
 def resolve_entity_code(code: Column, name: Column) -> Column:

@@ -7,6 +7,8 @@ one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,3 +130,20 @@ def update_lag_profile(lines: DataFrame) -> DataFrame:
         .groupBy("DOC_TYPE", "LAG_DAYS")
         .agg(F.count(F.lit(1)).alias("LINES"))
     )
+
+
+def never_picked_up(lines: DataFrame, book: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Order lines that no daily run from ``first`` to ``last`` picks up, with the first ``REASON`` that applies.
+
+    ``party``: the ordering party is unknown; ``not shipped``: no update day yet; ``day``:
+    the update day is invalid or outside the range.
+    """
+    parties = book.select("ABAN8").distinct()
+    day = ordinal_to_date(F.col("SDADDJ"))
+    reason = (
+        F.when(F.col("ABAN8").isNull(), "party")
+        .when(F.col("SDADDJ") == 0, "not shipped")
+        .when(~F.coalesce(day.between(F.lit(first), F.lit(last)), F.lit(False)), "day")
+    )
+    judged = join_on(lines, parties, "SDAN8", "ABAN8").withColumn("REASON", reason)
+    return judged.where("REASON is not null").select(*lines.columns, "REASON")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerforge.functions.text import space_trim
 from ledgerforge.operators.filters import keep_merchant
 
 # Relative standard error asked of the distinct-subscriber sketch.
@@ -37,14 +38,9 @@ def daily_distinct_senders_approx(txn: DataFrame, merchant: str, rsd: float = SE
 
 
 def _renewals(txn: DataFrame, merchant: str) -> DataFrame:
-    """One row per renewal (copies of a transaction id collapsed), subscribers known, clustered by subscriber."""
+    """One row per renewal (copies of a transaction id collapsed), subscribers known."""
     rows = keep_merchant(txn, merchant).where(F.col("SENDER_MSISDN").isNotNull())
-    # Clustering by subscriber once lets the de-duplication and the window reuse it.
-    return (
-        rows.select("SENDER_MSISDN", "TRANSACTION_ID", "TRANSACTION_DATE_TIME")
-        .repartition("SENDER_MSISDN")
-        .dropDuplicates(["SENDER_MSISDN", "TRANSACTION_ID", "TRANSACTION_DATE_TIME"])
-    )
+    return rows.select("SENDER_MSISDN", "TRANSACTION_ID", "TRANSACTION_DATE_TIME").distinct()
 
 
 def renewal_gaps(txn: DataFrame, merchant: str) -> DataFrame:
@@ -70,7 +66,6 @@ def new_vs_returning(txn: DataFrame, merchant: str) -> DataFrame:
         keep_merchant(txn, merchant)
         .where(F.col("SENDER_MSISDN").isNotNull())
         .select("SENDER_MSISDN", F.to_date("TRANSACTION_DATE_TIME").alias("DAY"))
-        .repartition("SENDER_MSISDN")
         .distinct()
     )
     first = F.min("DAY").over(Window.partitionBy("SENDER_MSISDN"))
@@ -82,3 +77,69 @@ def new_vs_returning(txn: DataFrame, merchant: str) -> DataFrame:
             F.count(F.when(F.col("DAY") > F.col("FIRST_DAY"), 1)).alias("RETURNING_SENDERS"),
         )
     )
+
+
+def _once(txn: DataFrame, merchant: str) -> DataFrame:
+    """Payments to the merchant, each transaction id once: its earliest row where copies differ."""
+    row = F.struct("TRANSACTION_DATE_TIME", "SENDER_MSISDN", "TRANSACTION_AMOUNT")
+    return keep_merchant(txn, merchant).groupBy("TRANSACTION_ID").agg(F.min(row).alias("row")).select("row.*")
+
+
+def cohort_retention(txn: DataFrame, merchant: str) -> DataFrame:
+    """Per month of first renewal and later month, how many of these subscribers renew and what they pay.
+
+    Every month up to the last one in the data has a row, months without renewals included.
+    """
+    month = F.trunc(F.to_date("TRANSACTION_DATE_TIME"), "month")
+    paid = (
+        _once(txn.where("SENDER_MSISDN is not null and TRANSACTION_DATE_TIME is not null"), merchant)
+        .groupBy("SENDER_MSISDN", month.alias("MONTH"))
+        .agg(F.sum("TRANSACTION_AMOUNT").alias("PAID"))
+        .withColumn("COHORT", F.min("MONTH").over(Window.partitionBy("SENDER_MSISDN")))
+        .groupBy("COHORT", "MONTH")
+        .agg(F.count("*").alias("ACTIVE"), F.sum("PAID").alias("PAID"))
+    )
+    last = paid.agg(F.max("MONTH")).first()[0]
+    months = F.sequence("COHORT", F.lit(last).cast("date"), F.expr("interval 1 month"))
+    cohorts = paid.where("COHORT = MONTH").select("COHORT", F.col("ACTIVE").alias("SIZE"), F.explode(months).alias("MONTH"))
+    active = F.coalesce("ACTIVE", F.lit(0).cast("long"))
+    return cohorts.join(paid, ["COHORT", "MONTH"], "left").select(
+        F.date_format("COHORT", "yyyyMM").alias("COHORT"),
+        F.date_format("MONTH", "yyyyMM").alias("MONTH"),
+        F.months_between("MONTH", "COHORT").cast("int").alias("AGE"),
+        "SIZE",
+        active.alias("ACTIVE"),
+        (active / F.col("SIZE")).alias("SHARE"),
+        F.coalesce("PAID", F.lit(0)).cast("decimal(38,2)").alias("AMOUNT"),
+    )
+
+
+def buyer_renewals(sales: DataFrame, txn: DataFrame, merchant: str) -> DataFrame:
+    """Per equipment buyer's phone number, the sales and the renewals from the first sale day on.
+
+    ``sales`` are typed billing sales.  Returns, unknown numbers and years before 1900, which
+    are two-digit years, don't count.  Numbers are compared in national form.
+    """
+    national = lambda c: F.regexp_replace(space_trim(F.col(c)), r"^\+99", "0").alias("SUBSCRIBER")
+    buyers = (
+        sales.where("ACTION = 'VENTE' and DATE_VENTE >= '1900'")
+        .where(~space_trim(F.col("CONTACT_CLIENT")).isin("", "NA"))
+        .groupBy(national("CONTACT_CLIENT"))
+        .agg(F.count("*").alias("SALES"), F.to_date(F.min("DATE_VENTE"), "yyyyMMdd").alias("FIRST_SALE"))
+    )
+    days = (
+        _once(txn.where("TRANSACTION_AMOUNT > 0"), merchant)
+        .groupBy(national("SENDER_MSISDN"), F.to_date("TRANSACTION_DATE_TIME").alias("DAY"))
+        .agg(F.count("*").alias("n"), F.sum("TRANSACTION_AMOUNT").alias("paid"))
+    )
+    later = days.withColumnRenamed("SUBSCRIBER", "_payer")
+    followed = buyers.join(later, (F.col("SUBSCRIBER") == F.col("_payer")) & (F.col("DAY") >= F.col("FIRST_SALE")), "left")
+    return (
+        followed.groupBy("SUBSCRIBER", "SALES", "FIRST_SALE")
+        .agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("RENEWALS"),
+            F.sum("paid").cast("decimal(38,2)").alias("AMOUNT"),
+            F.min("DAY").alias("FIRST_RENEWAL"),
+        )
+        .withColumn("DAYS", F.date_diff("FIRST_RENEWAL", "FIRST_SALE"))
+    )

@@ -8,17 +8,18 @@ to whole-unit amounts and tagged with their feed.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerforge.functions.amounts import whole_units
 from ledgerforge.functions.text import normalize_name, resolve_entity_code
 from ledgerforge.operators import quality, renewals, reports
 from ledgerforge.operators.churn import churn_scores, renewal_days
 from ledgerforge.operators.components import connected_components, with_component_size
-from ledgerforge.operators.filters import keep_merchant
+from ledgerforge.operators.filters import keep_equipment_lines, keep_merchant
 from ledgerforge.operators.forecast import recent_mean_forecast
+from ledgerforge.operators.joins import join_on
 from ledgerforge.operators.sketches import amount_quantiles
 from ledgerforge.params import DEFAULT_PARAMS, DEFAULT_RUN_DAY, HISTORY_FIRST_DAY, HISTORY_LAST_DAY, FeedParams
 from ledgerforge.plans import billing, orders
@@ -27,17 +28,16 @@ from ledgerforge.schema import ORDER_LINE_COLUMNS, WALLET_TXN_COLUMNS
 from ledgerforge.sources.tables import read_day, read_table, workspace
 
 
-def published_history(spark: SparkSession, tables_dir: str, params: FeedParams = DEFAULT_PARAMS) -> DataFrame:
-    """Orders ledger of the whole history (``FEED = 'orders'``) stacked with the billing ledger.
-
-    The two halves are prepared (size checks) as concurrent Spark jobs.
-    """
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        backfill = pool.submit(
-            orders.orders_ledger_backfill_job, spark, tables_dir, HISTORY_FIRST_DAY, HISTORY_LAST_DAY, params
-        )
-        billed = pool.submit(billing.billing_export_table_ledger_job, spark, tables_dir, params)
-        return stacked_history(backfill.result(), billed.result())
+def published_history(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = HISTORY_FIRST_DAY,
+    last: dt.date = HISTORY_LAST_DAY,
+    params: FeedParams = DEFAULT_PARAMS,
+) -> DataFrame:
+    """Orders ledger of the run days from ``first`` to ``last`` (``FEED = 'orders'``) stacked with the billing ledger."""
+    backfill = orders.orders_ledger_backfill_job(spark, tables_dir, first, last, params)
+    return stacked_history(backfill, billing.billing_export_table_ledger_job(spark, tables_dir, params))
 
 
 def _wallet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,6 +92,18 @@ def order_update_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.update_lag_profile(read_table(spark, tables_dir, "order_lines"))
 
 
+def orders_never_published(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = HISTORY_FIRST_DAY,
+    last: dt.date = HISTORY_LAST_DAY,
+    params: FeedParams = DEFAULT_PARAMS,
+) -> DataFrame:
+    """Equipment order lines missing from the ledger of every run day, with the reason."""
+    lines, book, _ = orders.load_sources(spark, tables_dir)
+    return quality.never_picked_up(keep_equipment_lines(lines, params.doc_types, params.item_labels), book, first, last)
+
+
 # ---------------------------------------------------------------- sales reports
 
 
@@ -137,9 +149,11 @@ def sales_rollup_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sales_rollup(published_history(spark, tables_dir))
 
 
-def feed_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_match_rates(
+    spark: SparkSession, tables_dir: str, first: dt.date = HISTORY_FIRST_DAY, last: dt.date = HISTORY_LAST_DAY
+) -> DataFrame:
     """Per feed and month, the share of ledger rows and gross attributed to an agency."""
-    return reports.feed_match_rates(published_history(spark, tables_dir))
+    return reports.feed_match_rates(published_history(spark, tables_dir, first, last))
 
 
 def partner_zone_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,6 +161,19 @@ def partner_zone_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.partner_zone_monthly_totals(published_history(spark, tables_dir))
 
 
+def equipment_sell_through(spark: SparkSession, tables_dir: str, params: FeedParams = DEFAULT_PARAMS) -> DataFrame:
+    """What each outlet ordered and sold of each item, month by month, with a running balance."""
+    lines, book, _ = orders.load_sources(spark, tables_dir)
+    extract = orders.extract_orders_range(lines, book, HISTORY_FIRST_DAY, HISTORY_LAST_DAY, params)
+    ordered = extract.withColumn("ITEM", F.col("CODE_EQUIPEMENT")).withColumn("MONTANT_HT", whole_units(F.col("MONTANT_HT"), exact=True))
+    items = F.create_map(*[F.lit(x) for pair in zip(params.catalog_ids, params.item_labels) for x in pair])
+    catalog = read_table(spark, tables_dir, "bill_catalog").where(F.col("catalog_id").isin(list(params.catalog_ids)))
+    codes = catalog.select("code", F.element_at(items, F.col("catalog_id").cast("int")).alias("ITEM")).distinct()
+    typed = billing.billing_export_typing_job(spark, tables_dir, params)
+    sold = join_on(typed, codes, "CODE_EQUIPEMENT", "code", how="inner", fixed_size=True)
+    return reports.sell_through(ordered, sold.withColumn("MONTANT_HT", whole_units(F.col("MONTANT_HT"))))
+
+
 # ---------------------------------------------------------------- renewals
 
 
@@ -170,6 +197,17 @@ def wallet_new_vs_returning(spark: SparkSession, tables_dir: str, params: FeedPa
     return renewals.new_vs_returning(_wallet(spark, tables_dir), params.merchant)
 
 
+def renewal_cohort_retention(spark: SparkSession, tables_dir: str, params: FeedParams = DEFAULT_PARAMS) -> DataFrame:
+    """Monthly cohorts of subscribers: how many renew in each later month, and what they pay."""
+    return renewals.cohort_retention(_wallet(spark, tables_dir), params.merchant)
+
+
+def equipment_buyer_renewals(spark: SparkSession, tables_dir: str, params: FeedParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each equipment buyer from the first purchase to renewals by mobile money."""
+    sales = billing.billing_export_typing_job(spark, tables_dir, params)
+    return renewals.buyer_renewals(sales, _wallet(spark, tables_dir), params.merchant)
+
+
 def wallet_partition_read(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
     """One load partition of the wallet ledger (pruned or pushed down to the scan)."""
     return read_day(_wallet(spark, tables_dir), "PARTITION_DAY", day)
@@ -193,8 +231,6 @@ def ledger_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
     return numbered.where(picked).select(ledger.columns)
 
 
-
-
 # ---------------------------------------------------------------- identities and forecasts
 
 
@@ -214,9 +250,11 @@ def outlet_identity_components(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def agency_sales_forecast(spark: SparkSession, tables_dir: str, last_day: dt.date = HISTORY_LAST_DAY) -> DataFrame:
+def agency_sales_forecast(
+    spark: SparkSession, tables_dir: str, last_day: dt.date = HISTORY_LAST_DAY, first_day: dt.date = HISTORY_FIRST_DAY
+) -> DataFrame:
     """Each outlet's gross forecast for the month after that of ``last_day``, from its last twelve months."""
-    monthly = reports.monthly_outlet_gross(published_history(spark, tables_dir))
+    monthly = reports.monthly_outlet_gross(published_history(spark, tables_dir, first_day, last_day))
     return recent_mean_forecast(monthly, f"{last_day:%Y%m}")
 
 

@@ -172,3 +172,8 @@ def test_table_forms_of_the_column_functions(spark):
     assert row["d"] == "20190303" and row["o"] == "20240229" and row["t"] == "AB"
     assert row["code"] == "X" and row["label"] == "X LABEL" and row["a"] == 1000.0 and row["w"] == 2
     assert row["gross"] == Decimal("89.00") and row["net"] == Decimal("75.00")
+
+
+def test_letters_without_a_single_capital_stay(spark):
+    names = spark.createDataFrame([("straße é\U00010428",), ("",), (None,)], "name string")
+    assert [r[0] for r in names.select(normalize_name(F.col("name"))).collect()] == ["STRAßE É\U00010400", None, None]
