@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 
 #: Splits a text into pieces that are encoded separately.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Encoded pieces and checked pairs of tokens held at most; a full table starts anew.  States
-#: are bounded by the vocabulary.
-PAIRS = 500_000
-PIECES = 400_000
+#: Checked pairs of tokens, encoded pieces and compiled states held at most; a full table starts anew.
+PAIRS = 150_000
+PIECES = 100_000
+STATES = 50_000
+#: Texts converted at once.
+ROWS = 256
 #: Token ids decoded at once.
 BLOCK = 1 << 14
 
@@ -86,6 +88,9 @@ class Transducer:
         self.split: dict[bytes, list[bytes]] = {}
         self.pieces: dict[str, bytes] = {}
         self.pairs: set[tuple[int, int]] = set()
+        self.forget_states()
+
+    def forget_states(self) -> None:
         self.start = State(b"", [b""], [0])
         self.states = {b"": self.start}
 
@@ -183,6 +188,8 @@ class Transducer:
             self.pieces.clear()
         if len(self.pairs) >= PAIRS:
             self.pairs.clear()
+        if len(self.states) >= STATES:
+            self.forget_states()
         self.pieces[piece] = found = array("i", self.piece(piece.encode())).tobytes()
         return found
 
@@ -202,13 +209,18 @@ def decoded(ids: np.ndarray, tokens: list[bytes]) -> str:
     return "".join(decoder.decode(b"".join(map(tokens.__getitem__, block))) for block in blocks) + decoder.decode(b"", True)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, ``ROWS`` at a time, so that few converted texts are held at once."""
+    return (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS))
+
+
 def with_token_ids(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id, ids``: the BPE encoding of every whole text; no ids for NULL or ``''``."""
     shared = docs.sparkSession.sparkContext.broadcast(Transducer(ranks))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = shared.value  # a worker's tasks share what it compiles
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = [transducer.encode(text.as_py() or "") for text in batch["text"]]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
@@ -225,7 +237,7 @@ def with_text(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(tokens)
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [decoded(ids.values.to_numpy(), shared.value) if ids.is_valid else None for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, "text"])
 
