@@ -2,8 +2,8 @@
 
 A text is taken as a multiset of paragraphs: lines, and long lines sentence by
 sentence.  Each paragraph is hashed to a vector of 128 zeros and ones, and a fingerprint
-is the sum of these vectors, each lane modulo 2^16, with the number of paragraphs
-modulo 2^64 in front.  Sums commute, so the order of paragraphs doesn't matter, and
+is the sum of these vectors, each lane modulo 2^32, with the number of paragraphs
+in front.  Sums commute, so the order of paragraphs doesn't matter, and
 adding or subtracting a paragraph's vector updates a fingerprint without its text.
 
 Lanes with half the count taken off are sums of random signs, whose inner products
@@ -13,6 +13,7 @@ estimate how many paragraphs two texts share; their cosine is the likeness.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 #: Ends of paragraphs: line ends, and sentence ends before white space.
 PARAGRAPH_END = r"\n+|(?<=[.!?])\s+"
 HASHES = 2
-#: Four 16-bit lanes in a word of 64 bits; 16 words take in all bits of a hash.
-LANE_BITS = 0x0001000100010001
-WORDS = 16
+#: Two 32-bit lanes in a word of 64 bits; 32 words take in all bits of a hash.
+LANE = 32
+LANE_BITS = 0x0000000100000001
+LANE_MASK = 0xFFFFFFFF
+WORDS = 32
 
 
 def paragraphs(text: Column) -> Column:
@@ -31,7 +34,10 @@ def paragraphs(text: Column) -> Column:
 
 
 def _lane_sums(hashes: Column, bit: int) -> Column:
-    """Sums of bits ``bit``, ``bit + 16``, ``+ 32`` and ``+ 48`` of all hashes, 16 bits each."""
+    """Sums of bits ``bit`` and ``bit + 32`` of all hashes, 32 bits each.
+
+    An array has fewer than 2^31 elements, so no lane can carry or reach the sign bit.
+    """
     lanes = lambda x: F.shiftrightunsigned(x, bit).bitwiseAND(LANE_BITS)
     return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, x: total + lanes(x))
 
@@ -51,14 +57,23 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     return hashed.withColumn(name, _vector_sum([F.col(c) for c in names])).drop("_paragraphs", *names)
 
 
+def _by_lane(a: Column, b: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine the counts, and each lane by itself, so that nothing carries into the next lane."""
+    low = lambda x: x.bitwiseAND(LANE_MASK)
+    high = lambda x: F.shiftrightunsigned(x, LANE)
+    lanes = lambda x, y: F.shiftleft(combine(high(x), high(y)), LANE).bitwiseOR(low(combine(low(x), low(y))))
+    words = [F.slice(x, 2, HASHES * WORDS) for x in (a, b)]
+    return F.concat(F.array(combine(F.get(a, F.lit(0)), F.get(b, F.lit(0)))), F.zip_with(*words, lanes))
+
+
 def add(a: Column, b: Column) -> Column:
     """The fingerprint of both texts' paragraphs together."""
-    return F.zip_with(a, b, lambda x, y: x + y)
+    return _by_lane(a, b, lambda x, y: x + y)
 
 
 def subtract(a: Column, b: Column) -> Column:
     """The fingerprint of ``a``'s text after deleting the paragraphs of ``b``'s."""
-    return F.zip_with(a, b, lambda x, y: x - y)
+    return _by_lane(a, b, lambda x, y: x - y)
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -71,7 +86,7 @@ def signs(fingerprint: Column) -> Column:
     lanes = F.flatten(
         F.transform(
             F.slice(fingerprint, 2, HASHES * WORDS),
-            lambda w: F.array(*[F.shiftrightunsigned(w, s).bitwiseAND(0xFFFF) for s in (0, 16, 32, 48)]),
+            lambda w: F.array(*[F.shiftrightunsigned(w, s).bitwiseAND(LANE_MASK) for s in (0, LANE)]),
         )
     )
     return F.transform(lanes, lambda lane: (lane * 2 - F.get(fingerprint, F.lit(0))).cast("double"))

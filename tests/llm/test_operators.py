@@ -83,6 +83,19 @@ def test_fingerprints_are_sums_and_find_the_next_document(spark, docs, empty):
     assert row[0] == row[2] == row[3] and row[1] == row[4]
 
 
+def test_fingerprints_of_many_equal_lines_keep_their_lanes_apart(spark):
+    rows = [(1, "a\n" * 70_000), (2, "b c")]
+    found = by_id(fingerprints.fingerprints_with_neighbours(spark.createDataFrame(rows, "doc_id long, text string"), blocks=1))
+    lanes = re.findall("." * 8, found[1].fingerprint[16:])
+    assert int(found[1].fingerprint[:16], 16) == 70_000 and {int(x, 16) for x in lanes} == {0, 70_000}
+    assert found[1].near_edited > 0.99 and found[1].near_next < 0.5
+    full = [5, *[-1] * (fingerprints.HASHES * fingerprints.WORDS)]
+    one = [1, *[fingerprints.LANE_BITS] * (fingerprints.HASHES * fingerprints.WORDS)]
+    both = spark.createDataFrame([(full, one)], "a array<long>, b array<long>")
+    row = both.select(fingerprints.add("a", "b").alias("sum"), "a", "b").select("sum", fingerprints.subtract("sum", "b")).first()
+    assert row[0] == [6, *[0] * (len(one) - 1)] and row[1] == full
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     found = simhash.near_duplicates(docs).collect()
     prints = np.array([r.fingerprint for r in found]).view(np.uint64)
