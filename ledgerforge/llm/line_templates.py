@@ -5,13 +5,15 @@ last level keeps half of the remaining tokens and generalises the others, in fou
 every second one, the others, the first half, the last half.  Tokens with digits are
 variable fields everywhere.  Lines that differ in a field meet in at least one template.
 
-A template is boilerplate when it recurs in many unrelated documents.  Copies of one text
-share all their lines and must not make them boilerplate, so documents are told apart by
-the smallest hash of their word pairs, which copies and near copies mostly share.
+A template is boilerplate when it recurs in a share of all unrelated documents, and in far
+more than its words' frequencies predict: short sentences of common words recur by chance.
+Copies of one text share all their lines and must not make them boilerplate, so
+documents are told apart by the smallest hash of their word pairs, which copies and near copies mostly share.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -27,25 +29,70 @@ from ledgerforge.llm.staging import stage
 LEADING = 3
 #: A token with a digit; matched from its first character on, without going back.
 VARIABLE = re.compile(rb"(?<!\S)[^\s\d]*+\d\S*")
-
-
-def templates(line: bytes) -> list[int]:
-    """Hashes of the line's templates; none for a blank line."""
-    tokens = line.split()
+FIELD = b"0"
+#: Left out where words are counted.
+PUNCTUATION = b".,;:!?\"()"
+#: Words are counted by hash in so many places; those below the least share count as that rare.
+PLACES = 1 << 20
+LEAST_SHARE = 1e-5
+#: Longer lines count as this long.
+LONGEST = 255
+#: Boilerplate recurs at least so many times as often as chance predicts.
+OVER_CHANCE = 20
+
+
+def kept_tokens(tokens: list[bytes]) -> list[list[bytes]]:
+    """The tokens after the leading ones that each template of a line keeps; none for a blank line."""
     if not tokens:
         return []
     rest = tokens[LEADING:]
     if len(rest) < 2:
-        parts = [rest]
-    else:
-        parts = [rest[::2], rest[1::2], rest[: len(rest) // 2], rest[len(rest) // 2 :]]
+        return [rest]
+    return [rest[::2], rest[1::2], rest[: len(rest) // 2], rest[len(rest) // 2 :]]
+
+
+def templates(tokens: list[bytes]) -> list[int]:
+    """Hashes of a line's templates; none for a blank line."""
     lead = b" ".join([b"%d" % len(tokens), *tokens[:LEADING]])
-    return [xxhash.xxh3_64_intdigest(b"%b\n%d %b" % (lead, i, b" ".join(part))) for i, part in enumerate(parts)]
+    return [xxhash.xxh3_64_intdigest(b"%b\n%d %b" % (lead, i, b" ".join(part))) for i, part in enumerate(kept_tokens(tokens))]
+
+
+def _places(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) % np.uint64(PLACES)
+
+
+class Frequencies:
+    """How often words and line lengths occur, to tell how many lines are equal by chance."""
 
+    def __init__(self) -> None:
+        self.words, self.lengths = np.zeros(PLACES, np.int64), np.zeros(LONGEST + 1, np.int64)
 
-def line_templates(text: bytes) -> list[list[int]]:
-    """The templates of each line of ``text``."""
-    return [templates(line) for line in VARIABLE.sub(b"0", text).split(b"\n")]
+    def count(self, texts: list[bytes], fields: int, lengths: list[int]) -> None:
+        words = [_places(text.lower().translate(None, PUNCTUATION).split()) for text in texts]
+        self.words += np.bincount(np.concatenate(words).astype(np.int64), minlength=PLACES)
+        self.words[_places([FIELD])] += fields
+        self.lengths += np.bincount(np.minimum(np.array(lengths, np.int64), LONGEST), minlength=LONGEST + 1)
+
+    def rows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Places and counts of words that aren't rare; lengths follow after the last place, then all words."""
+        total = self.words.sum()
+        words = np.flatnonzero(self.words > total * LEAST_SHARE)
+        return np.r_[words, PLACES : PLACES + LONGEST + 2], np.r_[self.words[words], self.lengths, total]
+
+    @classmethod
+    def of(cls, places: np.ndarray, counts: np.ndarray) -> Frequencies:
+        """From the sums of ``rows``."""
+        found, every = cls(), np.zeros(PLACES + LONGEST + 2, np.int64)
+        every[places] = counts
+        found.words, found.lengths = every[:PLACES] / max(1, every[-1]), every[PLACES:-1]
+        return found
+
+    def expected(self, line: bytes, template: int) -> float:
+        """The number of lines that have ``template``, one of those of ``line``, if words are drawn at random."""
+        tokens = VARIABLE.sub(FIELD, line).split()
+        kept = tokens[:LEADING] + kept_tokens(tokens)[templates(tokens).index(template)]
+        shares = self.words[_places([word.lower().translate(None, PUNCTUATION) for word in kept])]
+        return float(self.lengths[min(len(tokens), LONGEST)]) * math.prod(np.maximum(shares, LEAST_SHARE).tolist())
 
 
 def kin(text: bytes) -> int:
@@ -61,48 +108,87 @@ def _signed(values: list[int]) -> pa.Array:
 
 
 def parsed_lines(texts: DataFrame) -> DataFrame:
-    """``(row_key, line, template, kin, first)``: the templates of every line.
+    """``(row_key, line, template, kin, first, place, n)``: the templates of every line.
 
-    ``first`` marks a template's first line in its document.
+    ``first`` marks a template's first line in its document.  A row without a template
+    stands for a document with words, and rows with a ``place`` hold counts of ``Frequencies``.
     """
+    schema = pa.schema([("row_key", pa.int64()), ("line", pa.int32()), ("template", pa.int64()), ("kin", pa.int64()), ("first", pa.bool_()), ("place", pa.int32()), ("n", pa.int64())])
+
+    def table(size: int, **columns: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequencies = Frequencies()
         for batch in batches:
-            rows, numbers, found, first, kins = [], [], [], [], []
-            for row, text in enumerate(batch["text"]):
-                text, seen = text.as_py() or b"", set()
-                for number, line in enumerate(line_templates(text)):
-                    rows += [row] * len(line)
-                    numbers += [number] * len(line)
-                    found += line
-                    first += [template not in seen for template in line]
-                    seen.update(line)
+            rows, numbers, found, first, kins, lengths, fields = [], [], [], [], [], [], 0
+            texts = [text or b"" for text in batch["text"].to_pylist()]
+            for row, text in enumerate(texts):
+                general, n = VARIABLE.subn(FIELD, text)
+                fields, seen = fields + n, set()
+                for number, line in enumerate(general.split(b"\n")):
+                    tokens = line.split()
+                    if tokens:
+                        own = templates(tokens)
+                        lengths.append(len(tokens))
+                        rows += [row] * len(own)
+                        numbers += [number] * len(own)
+                        found += own
+                        first += [template not in seen for template in own]
+                        seen.update(own)
                 kins.append(kin(text))
-            at = pa.array(rows, pa.int64())
-            columns = [batch["row_key"].take(at), pa.array(numbers, pa.int32()), _signed(found), _signed(kins).take(at), pa.array(first, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, ["row_key", "line", "template", "kin", "first"])
-
-    return texts.select("row_key", "text").mapInArrow(parsed, "row_key long, line int, template long, kin long, first boolean")
-
+            if rows:
+                frequencies.count(texts, fields, lengths)
+                at, documents = pa.array(rows, pa.int64()), pa.array(sorted({*rows}), pa.int64())
+                yield table(len(at), row_key=batch["row_key"].take(at), line=pa.array(numbers, pa.int32()), template=_signed(found), kin=_signed(kins).take(at), first=pa.array(first, pa.bool_()))
+                yield table(len(documents), row_key=batch["row_key"].take(documents), kin=_signed(kins).take(documents))
+        places, counts = frequencies.rows()
+        yield table(len(places), place=pa.array(places, pa.int32()), n=pa.array(counts, pa.int64()))
+
+    return texts.select("row_key", "text").mapInArrow(parsed, "row_key long, line int, template long, kin long, first boolean, place int, n long")
+
+
+def recurring_templates(lines: DataFrame, texts: DataFrame, min_documents: int, min_frequency: float, min_share: float) -> DataFrame:
+    """``(template)`` of boilerplate among ``parsed_lines`` of ``texts``; for the limits see below."""
+    unrelated = lines.where("template is null and row_key is not null").select("kin").distinct().count()
+    least = max(min_documents, min_frequency * unrelated)
+    firsts = lines.where("first")
+    # No more than a document's templates divided by min_frequency.
+    common = firsts.groupBy("template").count().where(F.col("count") >= least).select("template")
+    counted = (
+        firsts.join(F.broadcast(common), "template")
+        .groupBy("template")
+        .agg(F.count_distinct("kin").alias("unrelated"), F.count("*").alias("documents"), F.min(F.struct("row_key", "line")).alias("example"))
+        .where((F.col("unrelated") >= least) & (F.col("unrelated") >= min_share * F.col("documents")))
+        .select("template", "unrelated", "example.*")
+    )
+    sums = lines.where("place is not null").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    frequencies = lines.sparkSession.sparkContext.broadcast(Frequencies.of(sums["place"].to_numpy(np.int64), sums["n"].to_numpy(np.int64)))
+
+    def over_chance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            expected = [frequencies.value.expected(r["text"], r["template"] % (1 << 64)) for r in batch.to_pylist()]
+            far = [n >= OVER_CHANCE * x for n, x in zip(batch["unrelated"].to_pylist(), expected)]
+            yield batch.select(["template"]).filter(pa.array(far, pa.bool_()))
 
-def recurring_templates(lines: DataFrame, min_documents: int, min_share: float) -> DataFrame:
-    """``(template)`` found in ``min_documents`` unrelated documents, and in that share of all that hold it."""
-    counted = lines.where("first").groupBy("template", "kin").count().groupBy("template").agg(F.count("*").alias("unrelated"), F.sum("count").alias("documents"))
-    return counted.where((F.col("unrelated") >= min_documents) & (F.col("unrelated") >= min_share * F.col("documents"))).select("template")
+    line = F.get(F.split(F.col("text").cast("string"), "\n"), F.col("line")).cast("binary").alias("text")
+    examples = texts.select("row_key", "text").join(F.broadcast(counted), "row_key").select("template", "unrelated", line)
+    return examples.mapInArrow(over_chance, "template long").distinct()
 
 
-def without_recurring_lines(docs: DataFrame, min_documents: int = 20, min_share: float = 0.3) -> DataFrame:
-    """Drop the lines whose template recurs in at least ``min_documents`` unrelated documents.
+def without_recurring_lines(docs: DataFrame, min_documents: int = 5, min_frequency: float = 0.002, min_share: float = 0.3) -> DataFrame:
+    """Drop the lines whose template recurs across unrelated documents.
 
-    ``min_share`` is the least share that unrelated documents have among all with the
-    template; below it, the line belongs to a text that was copied.  Returns the columns
-    of ``docs`` with the remaining lines, and ``n_lines`` and ``n_dropped``.  Blank lines
-    stay.  A text may end up empty; a NULL text stays NULL and has no lines.  Repeated
-    rows are treated alike.
+    It has to be in ``min_frequency`` of all unrelated documents and in ``min_documents``
+    at least, and far more often than chance predicts.  ``min_share`` is the least share
+    that unrelated documents have among all with the template; below it, the line belongs
+    to a text that was copied.  Returns the columns of ``docs`` with the remaining lines,
+    and ``n_lines`` and ``n_dropped``.  Blank lines stay.  A text may end up empty; a NULL
+    text stays NULL and has no lines.  Repeated rows are treated alike.
     """
     packed = text_and_rest(docs)
     lines = stage(parsed_lines(packed), "lines")
-    recurring = stage(recurring_templates(lines, min_documents, min_share), "line-templates")
+    recurring = stage(recurring_templates(lines, packed, min_documents, min_frequency, min_share), "line-templates")
     dropped = lines.join(recurring, "template").groupBy("row_key").agg(F.collect_set("line").alias("dropped"))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -156,6 +156,14 @@ def test_recurring_lines_go_and_copied_texts_stay(spark, empty):
     assert line_templates.without_recurring_lines(empty).count() == 0
 
 
+def test_boilerplate_goes_and_short_common_sentences_stay_at_every_size(spark):
+    for size in (600, 6000):
+        end = lambda i: "Copyright held by nobody." if i % 100 == 0 else "Ka." if i % 100 == 1 else prose(-i, 3)
+        rows = [(i, f"{prose(i, 30).replace('kaba', 'ka')}\n{end(i)}\n{prose(i + 0.5, 1 + i % 3)}") for i in range(size)]
+        found = by_id(line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+        assert all(("Copyright" in text) == (found[i].text != text) for i, text in rows)
+
+
 def test_languages_of_held_out_texts(spark, docs, empty):
     stems = {"aa": ["zor", "kel", "vim"], "bb": ["étu", "oui", "ère"], "cc": ["sch", "ung", "ein"]}
     made = lambda lang, seed: " ".join("".join(random.Random(f"{seed}{i}").choices(stems[lang], k=3)) for i in range(30))
