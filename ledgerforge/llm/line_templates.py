@@ -7,8 +7,11 @@ variable fields everywhere.  Lines that differ in a field meet in at least one t
 
 A template is boilerplate when it recurs in a share of all unrelated documents, and in far
 more than its words' frequencies predict: short sentences of common words recur by chance.
-Copies of one text share all their lines and must not make them boilerplate, so
-documents are told apart by the smallest hash of their word pairs, which copies and near copies mostly share.
+Copies of one text share all their lines and must not make them boilerplate, so documents
+are told apart by the smallest hashes of their word pairs, which copies and near copies
+mostly share.  These are taken from different lines, and a line is judged by two that lie
+outside it, so that neither its own words nor those of another shared line make documents
+look like copies.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -57,8 +61,15 @@ def templates(tokens: list[bytes]) -> list[int]:
     return [xxhash.xxh3_64_intdigest(b"%b\n%d %b" % (lead, i, b" ".join(part))) for i, part in enumerate(kept_tokens(tokens))]
 
 
-def _places(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) % np.uint64(PLACES)
+def plain_words(text: bytes) -> tuple[np.ndarray, list[int]]:
+    """Hashes of the words without case and punctuation, and their number in every line."""
+    lines = [line.split() for line in text.lower().translate(None, PUNCTUATION).split(b"\n")]
+    lengths = [*map(len, lines)]
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(lines)), np.uint64, sum(lengths)), lengths
+
+
+def _places(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(PLACES - 1)).astype(np.int32)
 
 
 class Frequencies:
@@ -67,10 +78,9 @@ class Frequencies:
     def __init__(self) -> None:
         self.words, self.lengths = np.zeros(PLACES, np.int64), np.zeros(LONGEST + 1, np.int64)
 
-    def count(self, texts: list[bytes], fields: int, lengths: list[int]) -> None:
-        words = [_places(text.lower().translate(None, PUNCTUATION).split()) for text in texts]
-        self.words += np.bincount(np.concatenate(words).astype(np.int64), minlength=PLACES)
-        self.words[_places([FIELD])] += fields
+    def count(self, places: list[np.ndarray], fields: int, lengths: list[int]) -> None:
+        self.words += np.bincount(np.concatenate(places), minlength=PLACES)
+        self.words[_places(plain_words(FIELD)[0])] += fields
         self.lengths += np.bincount(np.minimum(np.array(lengths, np.int64), LONGEST), minlength=LONGEST + 1)
 
     def rows(self) -> tuple[np.ndarray, np.ndarray]:
@@ -91,16 +101,28 @@ class Frequencies:
         """The number of lines that have ``template``, one of those of ``line``, if words are drawn at random."""
         tokens = VARIABLE.sub(FIELD, line).split()
         kept = tokens[:LEADING] + kept_tokens(tokens)[templates(tokens).index(template)]
-        shares = self.words[_places([word.lower().translate(None, PUNCTUATION) for word in kept])]
-        return float(self.lengths[min(len(tokens), LONGEST)]) * math.prod(np.maximum(shares, LEAST_SHARE).tolist())
+        shares = self.words[_places(plain_words(b" ".join(kept))[0])]
+        alone = LEAST_SHARE ** (len(kept) - len(shares))  # tokens of punctuation only
+        return float(self.lengths[min(len(tokens), LONGEST)]) * math.prod(np.maximum(shares, LEAST_SHARE).tolist()) * alone
 
 
-def kin(text: bytes) -> int:
-    """The smallest hash of a pair of neighbouring words: mostly equal for near copies."""
-    words = text.split()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    pairs = (hashes[:-1] * np.uint64(3) + hashes[1:]) * np.uint64(0x9E3779B97F4A7C15)
-    return int(pairs.min()) if len(pairs) else 0
+def kin(words: np.ndarray, lengths: list[int]) -> tuple[list[int], dict[int, list[int]]]:
+    """The two smallest hashes of pairs of neighbouring words, mostly equal for near copies.
+
+    They come from different lines.  For each line that holds one of them, the second
+    result has the two smallest hashes outside it.  Where there are too few, 0 stands in.
+    """
+    pairs = (words[:-1] * np.uint64(3) + words[1:]) * np.uint64(0x9E3779B97F4A7C15)
+    line, found = np.repeat(np.arange(len(lengths)), lengths)[:-1], []
+    while len(pairs) and len(found) < 3:
+        smallest = pairs.min()
+        holds = np.zeros(len(lengths), bool)
+        holds[line[pairs == smallest]] = True
+        found.append((int(smallest), np.flatnonzero(holds).tolist()))
+        outside = ~holds[line]
+        pairs, line = pairs[outside], line[outside]
+    hashes = [*[x[0] for x in found], 0, 0, 0]
+    return hashes[:2], {at: [*hashes[:i], *hashes[i + 1 :]][:2] for i, (_, lines) in enumerate(found) for at in lines}
 
 
 def _signed(values: list[int]) -> pa.Array:
@@ -108,12 +130,12 @@ def _signed(values: list[int]) -> pa.Array:
 
 
 def parsed_lines(texts: DataFrame) -> DataFrame:
-    """``(row_key, line, template, kin, first, place, n)``: the templates of every line.
+    """``(row_key, line, template, kin, kin2, first, place, n)``: the templates of every line.
 
     ``first`` marks a template's first line in its document.  A row without a template
     stands for a document with words, and rows with a ``place`` hold counts of ``Frequencies``.
     """
-    schema = pa.schema([("row_key", pa.int64()), ("line", pa.int32()), ("template", pa.int64()), ("kin", pa.int64()), ("first", pa.bool_()), ("place", pa.int32()), ("n", pa.int64())])
+    schema = pa.schema([("row_key", pa.int64()), ("line", pa.int32()), ("template", pa.int64()), ("kin", pa.int64()), ("kin2", pa.int64()), ("first", pa.bool_()), ("place", pa.int32()), ("n", pa.int64())])
 
     def table(size: int, **columns: pa.Array) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
@@ -121,31 +143,35 @@ def parsed_lines(texts: DataFrame) -> DataFrame:
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies = Frequencies()
         for batch in batches:
-            rows, numbers, found, first, kins, lengths, fields = [], [], [], [], [], [], 0
-            texts = [text or b"" for text in batch["text"].to_pylist()]
-            for row, text in enumerate(texts):
+            rows, numbers, found, first, kins, smallest, lengths, places, fields = [], [], [], [], [], [], [], [], 0
+            for row, text in enumerate(batch["text"]):
+                text = text.as_py() or b""
                 general, n = VARIABLE.subn(FIELD, text)
                 fields, seen = fields + n, set()
+                words, own_lengths = plain_words(text)
+                places.append(_places(words))
+                usual, outside = kin(words, own_lengths)
+                smallest.append(usual[0])
                 for number, line in enumerate(general.split(b"\n")):
                     tokens = line.split()
                     if tokens:
                         own = templates(tokens)
                         lengths.append(len(tokens))
+                        kins += [outside.get(number, usual)] * len(own)
                         rows += [row] * len(own)
                         numbers += [number] * len(own)
                         found += own
                         first += [template not in seen for template in own]
                         seen.update(own)
-                kins.append(kin(text))
             if rows:
-                frequencies.count(texts, fields, lengths)
+                frequencies.count(places, fields, lengths)
                 at, documents = pa.array(rows, pa.int64()), pa.array(sorted({*rows}), pa.int64())
-                yield table(len(at), row_key=batch["row_key"].take(at), line=pa.array(numbers, pa.int32()), template=_signed(found), kin=_signed(kins).take(at), first=pa.array(first, pa.bool_()))
-                yield table(len(documents), row_key=batch["row_key"].take(documents), kin=_signed(kins).take(documents))
+                yield table(len(at), row_key=batch["row_key"].take(at), line=pa.array(numbers, pa.int32()), template=_signed(found), kin=_signed([x[0] for x in kins]), kin2=_signed([x[1] for x in kins]), first=pa.array(first, pa.bool_()))
+                yield table(len(documents), row_key=batch["row_key"].take(documents), kin=_signed(smallest).take(documents))
         places, counts = frequencies.rows()
         yield table(len(places), place=pa.array(places, pa.int32()), n=pa.array(counts, pa.int64()))
 
-    return texts.select("row_key", "text").mapInArrow(parsed, "row_key long, line int, template long, kin long, first boolean, place int, n long")
+    return texts.select("row_key", "text").mapInArrow(parsed, "row_key long, line int, template long, kin long, kin2 long, first boolean, place int, n long")
 
 
 def recurring_templates(lines: DataFrame, texts: DataFrame, min_documents: int, min_frequency: float, min_share: float) -> DataFrame:
@@ -158,7 +184,7 @@ def recurring_templates(lines: DataFrame, texts: DataFrame, min_documents: int,
     counted = (
         firsts.join(F.broadcast(common), "template")
         .groupBy("template")
-        .agg(F.count_distinct("kin").alias("unrelated"), F.count("*").alias("documents"), F.min(F.struct("row_key", "line")).alias("example"))
+        .agg(F.greatest(F.count_distinct("kin"), F.count_distinct("kin2")).alias("unrelated"), F.count("*").alias("documents"), F.min(F.struct("row_key", "line")).alias("example"))
         .where((F.col("unrelated") >= least) & (F.col("unrelated") >= min_share * F.col("documents")))
         .select("template", "unrelated", "example.*")
     )

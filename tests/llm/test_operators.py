@@ -164,6 +164,14 @@ def test_boilerplate_goes_and_short_common_sentences_stay_at_every_size(spark):
         assert all(("Copyright" in text) == (found[i].text != text) for i, text in rows)
 
 
+def test_long_boilerplate_does_not_make_documents_alike(spark):
+    for seed in range(4):
+        shared = [prose(f"header{seed}", 80), prose(f"footer{seed}", 80)]
+        rows = [(i, "\n".join([shared[0], prose(1000 * seed + i, 20), shared[1]])) for i in range(60)]
+        found = by_id(line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+        assert all(found[i].text == text.split("\n")[1] for i, text in rows)
+
+
 def test_languages_of_held_out_texts(spark, docs, empty):
     stems = {"aa": ["zor", "kel", "vim"], "bb": ["étu", "oui", "ère"], "cc": ["sch", "ung", "ein"]}
     made = lambda lang, seed: " ".join("".join(random.Random(f"{seed}{i}").choices(stems[lang], k=3)) for i in range(30))
