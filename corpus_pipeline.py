@@ -16,11 +16,23 @@ from ledgerforge.llm.byte_pairs import read_ranks
 from ledgerforge.llm.staging import stage
 from ledgerforge.sources.tables import read_table
 
+#: Texts in a script that was never learned score about 0, and up to 0.1 with some numbers
+#: among the words, as all languages share runs of blanks; clean texts score above 0.5.
+CHANCE_SCORE = 0.2
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any language: NULL texts and texts without a letter."""
-    known = language.with_language(docs, language.learn(docs))
-    return known.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    """Drop documents without a known language.
+
+    These are NULL texts, texts without a letter, and texts that resemble no language of
+    column ``lang``.  Where no document names its language there is nothing to compare
+    with, and every text with a letter stays.
+    """
+    filters = language.learn(docs)
+    if not filters.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = language.with_language(docs, filters)
+    return known.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") > CHANCE_SCORE)).select(docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,8 +12,10 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerforge.llm import byte_pairs, exact, fingerprints, language, line_templates, packing, simhash, substrings, token_counts, toxicity
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -183,6 +185,14 @@ def test_languages_of_held_out_texts(spark, docs, empty):
     assert language.with_language(docs, language.learn(empty.selectExpr("text", "kept as lang"))).where("lang_pred = 'und'").count() == docs.count()
 
 
+def test_texts_of_unlearned_scripts_go_and_unlabelled_texts_stay(spark):
+    rows = [(i, prose(i, 40), "aa") for i in range(50)] + [(50, "Просто текст о погоде", None), (51, "12 %&", None), (52, None, "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    ids = lambda df: sorted(r.doc_id for r in corpus_pipeline.identify_language(spark, df, "").collect())
+    assert ids(docs) == [*range(50)]
+    assert ids(docs.withColumn("lang", F.lit(None).cast("string"))) == [*range(51)]
+
+
 def test_toxic_passages_are_found_in_held_out_texts(spark, docs):
     insults = ["blockhead", "nitwit", "dunce"]
     toxic = lambda seed: f"{prose(seed, 30)} {' '.join(random.Random(seed).choices(insults, k=3))} {prose(-seed, 30)}"
