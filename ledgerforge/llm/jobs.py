@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerforge.llm import byte_pairs, exact, fingerprints, language, line_templates, packing, simhash, substrings, token_counts, toxicity
+from ledgerforge.llm import (
+    byte_pairs,
+    exact,
+    fingerprints,
+    language,
+    line_templates,
+    packing,
+    piece_merges,
+    simhash,
+    substrings,
+    token_counts,
+    toxicity,
+    vector_codes,
+    whitening,
+)
 from ledgerforge.sources.tables import read_table
 
 #: The rank file's id for the string that ends a text.
@@ -96,3 +111,29 @@ def training_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | No
     """All documents, encoded and packed into sequences of 1024 tokens."""
     ranks = byte_pairs.read_ranks(tokenizer or _tokenizer_file("byte_bpe_50k.tiktoken"))
     return packing.packed_documents(read_table(spark, tables_dir, "documents"), ranks, SPECIAL)
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's sentencepiece ids, and of the text decoded from them."""
+    with open(tokenizer or _tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoded = piece_merges.with_piece_ids(read_table(spark, tables_dir, "documents"), model)
+    n_tokens = F.expr("octet_length(ids) div 4").alias("n_tokens")
+    return piece_merges.with_text(encoded, model).select(
+        "doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as 16 codebook indexes, the error left, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compressed_vectors(read_table(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on its 32 main components, each scaled to variance 1."""
+    return whitening.whitened_embeddings(read_table(spark, tables_dir, "embeddings"))
