@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 #: Splits a text into pieces that are encoded separately.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Checked pairs of tokens, encoded pieces and compiled states held at most; a full table starts anew.
-PAIRS = 150_000
-PIECES = 100_000
-STATES = 50_000
+PAIRS = 400_000
+PIECES = 300_000
+STATES = 150_000
 #: Texts converted at once.
 ROWS = 256
 #: Token ids decoded at once.

@@ -9,6 +9,7 @@ packed again.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -19,12 +20,23 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerforge.llm.byte_pairs import SPLIT
+from ledgerforge.llm.byte_pairs import SPLIT, split
 from ledgerforge.llm.staging import stage
 
 #: Pieces in a group, on average.
 GROUP = 50_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: White space in a row that the library's own splitter can't go through.
+LONG_RUN = 100_000
+
+
+def encoded(encoding: tiktoken.Encoding, text: str, special: dict[str, int]) -> list[int]:
+    """The ids of a text; strings of ``special`` inside it become theirs."""
+    if len(text) >= LONG_RUN and re.search(rf"\s{{{LONG_RUN}}}", text):
+        parts = re.split(f"({'|'.join(map(re.escape, special))})", text) if special else [text]
+        single = lambda part: [i for piece in split(part) for i in encoding._encode_single_piece(piece)]
+        return [i for part in parts for i in ([special[part]] if part in special else single(part))]
+    return encoding.encode(text, allowed_special="all") if any(s in text for s in special) else encoding.encode_ordinary(text)
 
 
 def pieces(docs: DataFrame, ranks: dict[bytes, int], special: dict[str, int], end_id: int, capacity: int) -> DataFrame:
@@ -40,10 +52,7 @@ def pieces(docs: DataFrame, ranks: dict[bytes, int], special: dict[str, int], en
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                text = text.as_py() or ""
-                plain = not any(s in text for s in special)
-                ids = encoding.encode_ordinary(text) if plain else encoding.encode(text, allowed_special="all")
-                data = np.array([*ids, end_id], "<u4")
+                data = np.array([*encoded(encoding, text.as_py() or "", special), end_id], "<u4")
                 ends = range((len(data) - 1) % capacity + 1, len(data) + 1, capacity)
                 for i, end in enumerate(ends):
                     start = ends[i - 1] if i else 0

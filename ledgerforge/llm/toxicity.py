@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerforge.llm.line_templates import kin
+from ledgerforge.llm.line_templates import kin, plain_words
 
 #: ASCII characters between words.
 BREAKS = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
@@ -28,9 +28,9 @@ EULER_GAMMA = 0.5772156649
 #: The prior's size in words, beside half a word for each in the vocabulary.
 PRIOR_WORDS = 1000
 #: Cost of a word that tells nothing, and the least z-score of one that tells something.
-COST, MIN_Z = 0.25, 3.0
+COST, MIN_Z = 0.8, 2.5
 #: Bytes of a word's beginning, which is written with a star after it.
-BEGINNING = 4
+BEGINNING = 5
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -135,10 +135,12 @@ def learn(labelled: DataFrame, max_documents: int = 20_000) -> Model:
 
     def related(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([kin((text.as_py()).encode()) for text in batch["text"]], np.uint64).view(np.int64)
+            found = np.array([kin(*plain_words(text.as_py().encode()))[0][0] for text in batch["text"]], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], ["text", "toxic", "kin"])
 
-    picked = picked.mapInArrow(related, "text string, toxic int, kin long").dropDuplicates(["kin", "toxic"]).drop("kin").persist()
+    # Texts of fewer than two words have no kin but equal ones.
+    group = F.when(F.col("kin") == 0, F.xxhash64("text")).otherwise(F.col("kin")).alias("group")
+    picked = picked.mapInArrow(related, "text string, toxic int, kin long").groupBy(group, "toxic").agg(F.min("text").alias("text")).select("text", "toxic").persist()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
