@@ -2,11 +2,14 @@
 
 A line is parsed down the tree by its number of tokens, then by its leading tokens; the
 last level keeps half of the remaining tokens and generalises the others, in four ways:
-every second one, the others, the first half, the last half.  Tokens with digits are
-variable fields everywhere.  Lines that differ in a field meet in at least one template.
-
-A template is boilerplate when it recurs in a share of all unrelated documents, and in far
-more than its words' frequencies predict: short sentences of common words recur by chance.
+every second one, the others, the first half, the last half.  A fifth branch generalises
+the leading tokens and keeps the rest, for lines that begin with a name.  Tokens with
+digits are variable fields everywhere.  Lines that differ in a field meet in at least one
+template.
+
+A template is boilerplate when it recurs in unrelated documents, and in far more than its
+words' frequencies predict: short sentences of common words recur by chance.  As chance
+grows with the corpus, a footer is judged alike in a small corpus and in a large one.
 Copies of one text share all their lines and must not make them boilerplate, so documents
 are told apart by the smallest hashes of their word pairs, which copies and near copies
 mostly share.  These are taken from different lines, and a line is judged by two that lie
@@ -45,20 +48,21 @@ LONGEST = 255
 OVER_CHANCE = 20
 
 
-def kept_tokens(tokens: list[bytes]) -> list[list[bytes]]:
-    """The tokens after the leading ones that each template of a line keeps; none for a blank line."""
+def branches(tokens: list[bytes]) -> list[list[bytes]]:
+    """The tokens that each template of a line keeps; none for a blank line."""
     if not tokens:
         return []
-    rest = tokens[LEADING:]
+    lead, rest = tokens[:LEADING], tokens[LEADING:]
     if len(rest) < 2:
-        return [rest]
-    return [rest[::2], rest[1::2], rest[: len(rest) // 2], rest[len(rest) // 2 :]]
+        return [tokens]
+    half = len(rest) // 2
+    kept = [lead + part for part in (rest[::2], rest[1::2], rest[:half], rest[half:])]
+    return [*kept, rest] if len(rest) > LEADING else kept
 
 
 def templates(tokens: list[bytes]) -> list[int]:
     """Hashes of a line's templates; none for a blank line."""
-    lead = b" ".join([b"%d" % len(tokens), *tokens[:LEADING]])
-    return [xxhash.xxh3_64_intdigest(b"%b\n%d %b" % (lead, i, b" ".join(part))) for i, part in enumerate(kept_tokens(tokens))]
+    return [xxhash.xxh3_64_intdigest(b"%d %d %b" % (len(tokens), i, b" ".join(kept))) for i, kept in enumerate(branches(tokens))]
 
 
 def plain_words(text: bytes) -> tuple[np.ndarray, list[int]]:
@@ -100,7 +104,7 @@ class Frequencies:
     def expected(self, line: bytes, template: int) -> float:
         """The number of lines that have ``template``, one of those of ``line``, if words are drawn at random."""
         tokens = VARIABLE.sub(FIELD, line).split()
-        kept = tokens[:LEADING] + kept_tokens(tokens)[templates(tokens).index(template)]
+        kept = branches(tokens)[templates(tokens).index(template)]
         shares = self.words[_places(plain_words(b" ".join(kept))[0])]
         alone = LEAST_SHARE ** (len(kept) - len(shares))  # tokens of punctuation only
         return float(self.lengths[min(len(tokens), LONGEST)]) * math.prod(np.maximum(shares, LEAST_SHARE).tolist()) * alone
@@ -174,18 +178,15 @@ def parsed_lines(texts: DataFrame) -> DataFrame:
     return texts.select("row_key", "text").mapInArrow(parsed, "row_key long, line int, template long, kin long, kin2 long, first boolean, place int, n long")
 
 
-def recurring_templates(lines: DataFrame, texts: DataFrame, min_documents: int, min_frequency: float, min_share: float) -> DataFrame:
+def recurring_templates(lines: DataFrame, texts: DataFrame, min_documents: int, min_share: float) -> DataFrame:
     """``(template)`` of boilerplate among ``parsed_lines`` of ``texts``; for the limits see below."""
-    unrelated = lines.where("template is null and row_key is not null").select("kin").distinct().count()
-    least = max(min_documents, min_frequency * unrelated)
     firsts = lines.where("first")
-    # No more than a document's templates divided by min_frequency.
-    common = firsts.groupBy("template").count().where(F.col("count") >= least).select("template")
+    common = firsts.groupBy("template").count().where(F.col("count") >= min_documents).select("template")
     counted = (
-        firsts.join(F.broadcast(common), "template")
+        firsts.join(common, "template")
         .groupBy("template")
         .agg(F.greatest(F.count_distinct("kin"), F.count_distinct("kin2")).alias("unrelated"), F.count("*").alias("documents"), F.min(F.struct("row_key", "line")).alias("example"))
-        .where((F.col("unrelated") >= least) & (F.col("unrelated") >= min_share * F.col("documents")))
+        .where((F.col("unrelated") >= min_documents) & (F.col("unrelated") >= min_share * F.col("documents")))
         .select("template", "unrelated", "example.*")
     )
     sums = lines.where("place is not null").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
@@ -198,15 +199,15 @@ def recurring_templates(lines: DataFrame, texts: DataFrame, min_documents: int,
             yield batch.select(["template"]).filter(pa.array(far, pa.bool_()))
 
     line = F.get(F.split(F.col("text").cast("string"), "\n"), F.col("line")).cast("binary").alias("text")
-    examples = texts.select("row_key", "text").join(F.broadcast(counted), "row_key").select("template", "unrelated", line)
+    examples = texts.select("row_key", "text").join(counted, "row_key").select("template", "unrelated", line)
     return examples.mapInArrow(over_chance, "template long").distinct()
 
 
-def without_recurring_lines(docs: DataFrame, min_documents: int = 5, min_frequency: float = 0.002, min_share: float = 0.3) -> DataFrame:
+def without_recurring_lines(docs: DataFrame, min_documents: int = 5, min_share: float = 0.3) -> DataFrame:
     """Drop the lines whose template recurs across unrelated documents.
 
-    It has to be in ``min_frequency`` of all unrelated documents and in ``min_documents``
-    at least, and far more often than chance predicts.  ``min_share`` is the least share
+    It has to be in ``min_documents`` of them at least, and in far more than chance
+    predicts.  ``min_share`` is the least share
     that unrelated documents have among all with the template; below it, the line belongs
     to a text that was copied.  Returns the columns of ``docs`` with the remaining lines,
     and ``n_lines`` and ``n_dropped``.  Blank lines stay.  A text may end up empty; a NULL
@@ -214,7 +215,7 @@ def without_recurring_lines(docs: DataFrame, min_documents: int = 5, min_frequen
     """
     packed = text_and_rest(docs)
     lines = stage(parsed_lines(packed), "lines")
-    recurring = stage(recurring_templates(lines, packed, min_documents, min_frequency, min_share), "line-templates")
+    recurring = stage(recurring_templates(lines, packed, min_documents, min_share), "line-templates")
     dropped = lines.join(recurring, "template").groupBy("row_key").agg(F.collect_set("line").alias("dropped"))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -159,13 +159,32 @@ def test_recurring_lines_go_and_copied_texts_stay(spark, empty):
 
 
 def test_boilerplate_goes_and_short_common_sentences_stay_at_every_size(spark):
-    for size in (600, 6000):
-        end = lambda i: "Copyright held by nobody." if i % 100 == 0 else "Ka." if i % 100 == 1 else prose(-i, 3)
-        rows = [(i, f"{prose(i, 30).replace('kaba', 'ka')}\n{end(i)}\n{prose(i + 0.5, 1 + i % 3)}") for i in range(size)]
+    for size in (600, 5000, 20_000):
+        end = lambda i: "Copyright held by nobody." if i < 30 else "Ka." if i % 100 == 1 else prose(-i, 3)
+        rows = [(i, f"{prose(i, 30)}\n{end(i)}\n{prose(i + 0.5, 1 + i % 3)}".replace("kaba", "ka")) for i in range(size)]
         found = by_id(line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
         assert all(("Copyright" in text) == (found[i].text != text) for i, text in rows)
 
 
+def test_planted_lines_with_fields_anywhere_are_caught(spark):
+    name = lambda i: prose(f"name{i}", 1) + prose(f"surname{i}", 1)
+    planted = [
+        lambda i: f"Posted by {name(i)} in the sport section of our paper",
+        lambda i: f"{name(i)} wrote this column for readers at home",
+        lambda i: f"Read {i} comments or share this page with friends",
+        lambda i: f"Our office in the town of {name(i)} is open today",
+    ]
+    line = lambda i: planted[i % 4](i) if i % 5 else prose(f"own{i}", 9)
+    rows = [(i, f"{prose(i, 40)}\n{line(i)}\n{prose(-i, 40)}", "a", 1) for i in range(1, 401)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, template string, line int")
+    found = line_templates.without_recurring_lines(docs)
+    assert found.columns == [*docs.columns, "n_lines", "n_dropped"] and found.count() == len(rows) + 1
+    found = by_id(found)
+    caught = [found[i].text == text.replace(f"{line(i)}\n", "") for i, text, *_ in rows if i % 5]
+    assert sum(caught) >= 0.9 * len(caught)
+    assert all(found[i].text == text for i, text, *_ in rows if i % 5 == 0)
+
+
 def test_long_boilerplate_does_not_make_documents_alike(spark):
     for seed in range(4):
         shared = [prose(f"header{seed}", 80), prose(f"footer{seed}", 80)]
@@ -202,6 +221,7 @@ def test_toxic_passages_are_found_in_held_out_texts(spark, docs):
     for r in toxicity.toxicity(spark.createDataFrame(tests, "doc_id long, text string"), model).collect():
         assert r.predicted == (r.doc_id > 999 and r.doc_id % 2)
         assert not r.predicted or any(p.first <= 30 < p.first + p.n_words for p in r.passages)
+    assert model == toxicity.learn(spark.createDataFrame(rows[::-1], "text string, toxic int"))
     untrained = toxicity.toxicity(docs, toxicity.learn(spark.createDataFrame([], "text string, toxic int")))
     assert untrained.where("predicted = 0").count() == docs.count()
 
@@ -247,6 +267,16 @@ def test_spliced_counts_match_whole_texts(docs):
         assert found[i].n_bytes == len((text or "").encode()) and found[i].over_limit == (found[i].n_tokens > 2048)
 
 
+@needs_tokenizers
+def test_long_runs_of_white_space_are_encoded_like_the_library():
+    ranks = byte_pairs.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
+    special = {"<|endoftext|>": 50256}
+    own = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    library = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    for text in (" " * 2_000_000 + "x", "\n" * 2_000_000, "a" * 2_000_000, f"a<|endoftext|>{' ' * 150_000}b"):
+        assert packing.encoded(own, text, special) == library.encode(text, add_special_tokens=False).ids
+
+
 @needs_tokenizers
 def test_packed_sequences_hold_every_token_once(docs, empty):
     ranks = byte_pairs.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
