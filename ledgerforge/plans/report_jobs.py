@@ -21,6 +21,7 @@ from ledgerforge.operators.filters import keep_equipment_lines, keep_merchant
 from ledgerforge.operators.forecast import recent_mean_forecast
 from ledgerforge.operators.joins import join_on
 from ledgerforge.operators.sketches import amount_quantiles
+from ledgerforge.operators.suggestions import suggest_agencies, unmatched_outlets
 from ledgerforge.params import DEFAULT_PARAMS, DEFAULT_RUN_DAY, HISTORY_FIRST_DAY, HISTORY_LAST_DAY, FeedParams
 from ledgerforge.plans import billing, orders
 from ledgerforge.plans.combined import stacked_history
@@ -52,6 +53,12 @@ def unmatched_agency_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unmatched_codes(published_history(spark, tables_dir))
 
 
+def unmatched_code_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outlets whose sales find no agency, with the directory entries they most likely mean."""
+    directory = read_table(spark, tables_dir, "agency_directory")
+    return suggest_agencies(unmatched_outlets(published_history(spark, tables_dir)), directory)
+
+
 def duplicate_agency_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Agency codes held by more than one cleaned directory row."""
     return quality.duplicate_codes(billing.read_agencies(spark, tables_dir))
