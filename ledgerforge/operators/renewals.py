@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.text import space_trim
@@ -114,24 +114,37 @@ def cohort_retention(txn: DataFrame, merchant: str) -> DataFrame:
     )
 
 
+def _national(phone: str) -> Column:
+    """Phone numbers in national form, as they are compared."""
+    return F.regexp_replace(space_trim(F.col(phone)), r"^\+99", "0").alias("SUBSCRIBER")
+
+
+def _equipment_sales(sales: DataFrame) -> DataFrame:
+    """Typed billing sales to known numbers, without returns and years before 1900, which are two-digit years."""
+    return sales.where("ACTION = 'VENTE' and DATE_VENTE >= '1900'").where(~space_trim(F.col("CONTACT_CLIENT")).isin("", "NA"))
+
+
+def _renewal_days(txn: DataFrame, merchant: str) -> DataFrame:
+    """``SUBSCRIBER, DAY, n, paid``: paid renewals of each number and calendar day."""
+    return (
+        _once(txn.where("TRANSACTION_AMOUNT > 0"), merchant)
+        .groupBy(_national("SENDER_MSISDN"), F.to_date("TRANSACTION_DATE_TIME").alias("DAY"))
+        .agg(F.count("*").alias("n"), F.sum("TRANSACTION_AMOUNT").alias("paid"))
+    )
+
+
 def buyer_renewals(sales: DataFrame, txn: DataFrame, merchant: str) -> DataFrame:
     """Per equipment buyer's phone number, the sales and the renewals from the first sale day on.
 
     ``sales`` are typed billing sales.  Returns, unknown numbers and years before 1900, which
     are two-digit years, don't count.  Numbers are compared in national form.
     """
-    national = lambda c: F.regexp_replace(space_trim(F.col(c)), r"^\+99", "0").alias("SUBSCRIBER")
     buyers = (
-        sales.where("ACTION = 'VENTE' and DATE_VENTE >= '1900'")
-        .where(~space_trim(F.col("CONTACT_CLIENT")).isin("", "NA"))
-        .groupBy(national("CONTACT_CLIENT"))
+        _equipment_sales(sales)
+        .groupBy(_national("CONTACT_CLIENT"))
         .agg(F.count("*").alias("SALES"), F.to_date(F.min("DATE_VENTE"), "yyyyMMdd").alias("FIRST_SALE"))
     )
-    days = (
-        _once(txn.where("TRANSACTION_AMOUNT > 0"), merchant)
-        .groupBy(national("SENDER_MSISDN"), F.to_date("TRANSACTION_DATE_TIME").alias("DAY"))
-        .agg(F.count("*").alias("n"), F.sum("TRANSACTION_AMOUNT").alias("paid"))
-    )
+    days = _renewal_days(txn, merchant)
     later = days.withColumnRenamed("SUBSCRIBER", "_payer")
     followed = buyers.join(later, (F.col("SUBSCRIBER") == F.col("_payer")) & (F.col("DAY") >= F.col("FIRST_SALE")), "left")
     return (
@@ -143,3 +156,53 @@ def buyer_renewals(sales: DataFrame, txn: DataFrame, merchant: str) -> DataFrame
         )
         .withColumn("DAYS", F.date_diff("FIRST_RENEWAL", "FIRST_SALE"))
     )
+
+
+def outlet_credit(sales: DataFrame, txn: DataFrame, merchant: str) -> DataFrame:
+    """Per month and outlet, the renewals of subscribers whose latest equipment came from it.
+
+    A renewal is credited to the outlet of the number's latest sale up to that day, the first
+    code where several sold on that day.  Renewals without such a sale, or of unknown
+    numbers, stand under a NULL code, so nothing is lost.  A number's sales and renewals are
+    counted by day first, which bounds what one task sorts.
+    """
+    code = F.nullif(space_trim(F.upper("CODE_ENTITE")), F.lit(""))
+    sold = (
+        _equipment_sales(sales)
+        .select(_national("CONTACT_CLIENT"), F.to_date("DATE_VENTE", "yyyyMMdd").alias("DAY"), code.alias("CODE"))
+        .where("CODE is not null")
+        .groupBy("SUBSCRIBER", "DAY")
+        .agg(F.min("CODE").alias("CODE"))
+    )
+    both = _renewal_days(txn, merchant).unionByName(sold, allowMissingColumns=True)
+    # Sales come before the renewals of their day.
+    so_far = Window.partitionBy("SUBSCRIBER").orderBy("DAY", F.col("n").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        both.withColumn("CODE", F.last("CODE", ignorenulls=True).over(so_far))
+        .where("n is not null")
+        .groupBy(F.date_format("DAY", "yyyyMM").alias("MONTH"), "CODE")
+        .agg(F.countDistinct("SUBSCRIBER").alias("SUBSCRIBERS"), F.sum("n").alias("RENEWALS"), F.sum("paid").cast("decimal(38,2)").alias("AMOUNT"))
+    )
+
+
+def subscriber_base(txn: DataFrame, merchant: str, covered_days: int = 30) -> DataFrame:
+    """Per calendar day, subscribers covered by a renewal, and how many joined, returned and lapsed.
+
+    A renewal covers ``covered_days`` from its own day on.  Every day from the first renewal
+    to the last has a row.
+    """
+    own = Window.partitionBy("SUBSCRIBER").orderBy("DAY")
+    days = _renewal_days(txn, merchant).where("SUBSCRIBER is not null").select("SUBSCRIBER", "DAY")
+    # The first day that the renewal before doesn't cover, and that this one doesn't.
+    ends = days.withColumn("end", F.date_add("DAY", covered_days)).withColumn("open", F.lag("end").over(own)).withColumn("next", F.lead("DAY").over(own))
+    change = lambda day, kind: F.struct(day.alias("DAY"), F.lit(kind).alias("kind"))
+    changes = F.array(
+        F.when(F.col("open").isNull(), change(F.col("DAY"), "JOINED")).when(F.col("DAY") > F.col("open"), change(F.col("DAY"), "RETURNED")),
+        F.when(F.col("next").isNull() | (F.col("next") > F.col("end")), change(F.col("end"), "LAPSED")),
+    )
+    counts = ends.select(F.inline(F.array_compact(changes))).groupBy("DAY").pivot("kind", ["JOINED", "RETURNED", "LAPSED"]).count().na.fill(0)
+    span = days.agg(F.min("DAY").alias("first"), F.max("DAY").alias("last")).where("first is not null")
+    every = span.select(F.explode(F.sequence("first", "last")).alias("DAY")).join(counts, "DAY", "left").na.fill(0)
+    # A row for each calendar day.
+    active = F.sum(F.col("JOINED") + F.col("RETURNED") - F.col("LAPSED")).over(Window.orderBy("DAY"))
+    return every.select("DAY", active.alias("ACTIVE"), "JOINED", "RETURNED", "LAPSED")

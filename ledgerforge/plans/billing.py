@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerforge.functions.amounts import add_tax
@@ -136,9 +136,9 @@ def billing_day_chain(t: BillingTables, day: dt.date, catalog_ids) -> DataFrame:
     return _chain_columns(_chain_tail(join_on(items, pay, "i_product_bill_id", "p_bill_id", how="inner"), t))
 
 
-def shape_billing(chain: DataFrame, params: FeedParams) -> DataFrame:
-    """Chain combinations -> the billing export's eleven columns."""
-    return chain.select(
+def billing_columns(params: FeedParams) -> list[Column]:
+    """The billing export's eleven columns, from those of the chain."""
+    return [
         day_text(F.col("creation_date")).alias("DATE_VENTE"),
         resolve_billing_code(F.col("entity_code"), F.col("entity_name")).alias("CODE_LIBELLE"),
         F.upper(F.col("entity_name")).alias("LIBELLE_AGENCE"),
@@ -150,7 +150,12 @@ def shape_billing(chain: DataFrame, params: FeedParams) -> DataFrame:
         F.col("unit_price").alias("MONTANT_HT"),
         F.col("user_name").alias("RESPONSABLE_VENTE"),
         F.lit("NA").alias("CONTACT_CLIENT"),
-    )
+    ]
+
+
+def shape_billing(chain: DataFrame, params: FeedParams) -> DataFrame:
+    """Chain combinations -> the billing export's eleven columns."""
+    return chain.select(*billing_columns(params))
 
 
 def extract_billing(t: BillingTables, day: dt.date, params: FeedParams = DEFAULT_PARAMS) -> DataFrame:
@@ -158,6 +163,32 @@ def extract_billing(t: BillingTables, day: dt.date, params: FeedParams = DEFAULT
     return shape_billing(billing_day_chain(t, day, params.catalog_ids), params)
 
 
+def sales_counted_once(t: BillingTables, params: FeedParams = DEFAULT_PARAMS) -> DataFrame:
+    """Every paid equipment item once for each of its payments, with its price and gross split over them.
+
+    Amounts are split equally in whole cents; cents left over go, one each, to the smallest
+    transaction ids, so the parts add up exactly.  Repeated rows, customers and contacts
+    change nothing.  Payments are numbered for each bill, before items multiply them.
+    """
+    key = ["product_bill_id", "catalog_id", "unit_price"]
+    items = t.item.where(F.col("catalog_id").isin(list(params.catalog_ids))).select(*key).distinct()
+    paid = t.txn.where("bill_type = 'P' and creation_date is not null")
+    payments = t.payment.select("bill_id", "transaction_id").distinct().join(paid, "transaction_id")
+    of_bill = Window.partitionBy("bill_id")
+    numbered = payments.withColumn("place", F.row_number().over(of_bill.orderBy("transaction_id"))).withColumn("parts", F.count("*").over(of_bill))
+    sold = join_on(items, numbered, "product_bill_id", "bill_id", how="inner")
+    sold = sold.join(F.broadcast(t.catalog), "catalog_id").join(F.broadcast(t.entity), "entity_id", "left")  # tables of fixed size
+
+    def share(amount: str) -> Column:
+        cents = f"cast(abs({amount}) * 100 as long)"
+        part = f"{cents} div parts + if(place <= {cents} % parts, 1, 0)"
+        return F.expr(f"cast(sign({amount}) * ({part}) / 100 as decimal(18,2))").alias(amount)
+
+    amounts = ["MONTANT_TTC", "MONTANT_HT"]
+    shaped = sold.select(*key, "transaction_id", "place", "parts", F.struct(*billing_columns(params)).alias("sale")).select(*key, "transaction_id", "place", "parts", "sale.*")
+    return shaped.select(*key, "transaction_id", *[share(c) if c in amounts else F.col(c) for c in BILLING_EXPORT_COLUMNS])
+
+
 def billing_export_ledger(raw_export: DataFrame, agencies: DataFrame, params: FeedParams = DEFAULT_PARAMS) -> DataFrame:
     """Billing job: type and validate export rows, attribute them to agencies, lay out the ledger.
 
@@ -184,6 +215,11 @@ def billing_day_extract_job(
     return extract_billing(BillingTables.read(spark, tables_dir), run_day, params)
 
 
+def billing_sales_counted_once_job(spark: SparkSession, tables_dir: str, params: FeedParams = DEFAULT_PARAMS) -> DataFrame:
+    """Billed equipment sales of all days with every item counted once, read from a tables folder."""
+    return sales_counted_once(BillingTables.read(spark, tables_dir), params)
+
+
 def billing_chain_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole billing chain, read from a tables folder."""
     return billing_chain(BillingTables.read(spark, tables_dir))

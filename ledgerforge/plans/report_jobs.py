@@ -215,6 +215,17 @@ def equipment_buyer_renewals(spark: SparkSession, tables_dir: str, params: FeedP
     return renewals.buyer_renewals(sales, _wallet(spark, tables_dir), params.merchant)
 
 
+def outlet_renewal_credit(spark: SparkSession, tables_dir: str, params: FeedParams = DEFAULT_PARAMS) -> DataFrame:
+    """Monthly renewals credited to the outlets that sold the subscribers their equipment."""
+    sales = billing.billing_export_typing_job(spark, tables_dir, params)
+    return renewals.outlet_credit(sales, _wallet(spark, tables_dir), params.merchant)
+
+
+def subscriber_base_daily(spark: SparkSession, tables_dir: str, params: FeedParams = DEFAULT_PARAMS) -> DataFrame:
+    """Active subscribers day by day, with those who joined, returned and lapsed."""
+    return renewals.subscriber_base(_wallet(spark, tables_dir), params.merchant)
+
+
 def wallet_partition_read(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
     """One load partition of the wallet ledger (pruned or pushed down to the scan)."""
     return read_day(_wallet(spark, tables_dir), "PARTITION_DAY", day)
