@@ -25,12 +25,11 @@ from ledgerforge.operators.conform import (
     pad_geography,
     type_billing_export,
 )
-from ledgerforge.operators.filters import on_day
 from ledgerforge.operators.joins import join_on
 from ledgerforge.params import DEFAULT_PARAMS, DEFAULT_RUN_DAY, FeedParams, parse_run_day
-from ledgerforge.schema import AGENCY_SCHEMA, BILLING_EXPORT_COLUMNS, BILLING_EXPORT_SCHEMA
+from ledgerforge.schema import AGENCY_SCHEMA, BILLING_EXPORT_COLUMNS, BILLING_EXPORT_SCHEMA, RUN_DAY
 from ledgerforge.sources.files import read_export, write_export
-from ledgerforge.sources.tables import read_table, workspace
+from ledgerforge.sources.tables import day_window, read_table, workspace
 
 SALE_ACTION = "VENTE D'EQUIPEMENT"
 
@@ -120,15 +119,15 @@ def billing_chain(t: BillingTables) -> DataFrame:
     return _chain_columns(_chain_tail(out, t))
 
 
-def billing_day_chain(t: BillingTables, day: dt.date, catalog_ids) -> DataFrame:
-    """The chain combinations the day extract keeps: equipment items paid on ``day``.
+def billing_day_chain(t: BillingTables, day: dt.date, catalog_ids, last: dt.date | None = None) -> DataFrame:
+    """The chain combinations the day extract keeps: equipment items paid on ``day``, or from it to ``last``.
 
     Equal to filtering :func:`billing_chain` on catalog id and transaction day.  The
     day filter makes the chain up to the transaction inner, so it starts from the
     day's paid transactions (pushed into the scan) and works outward; adaptive
     execution broadcasts what the day leaves of each table when that is small.
     """
-    txn = _prefixed(on_day(t.txn, "creation_date", day).where(F.col("bill_type") == "P"), "t_")
+    txn = _prefixed(t.txn.where(day_window(F.col("creation_date"), day, last)).where(F.col("bill_type") == "P"), "t_")
     catalog = _prefixed(t.catalog.where(F.col("catalog_id").isin(list(catalog_ids))), "c_")
     pay = join_on(_prefixed(t.payment, "p_"), txn, "p_transaction_id", "t_transaction_id", how="inner")
     items = _prefixed(t.item.where(F.col("catalog_id").isin(list(catalog_ids))), "i_")
@@ -199,6 +198,19 @@ def billing_export_ledger(raw_export: DataFrame, agencies: DataFrame, params: Fe
     return pad_geography(attribute_channel(lookup_agency(typed, agencies), "agency"))
 
 
+def billing_range_ledger(
+    t: BillingTables, agencies: DataFrame, first: dt.date, last: dt.date, params: FeedParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """The billing day job's rows of every day from ``first`` to ``last`` in one pass, with ``RUN_DAY``.
+
+    The extract is typed as the text that its export file would hold.
+    """
+    chain = billing_day_chain(t, first, params.catalog_ids, last)
+    extract = chain.select(*billing_columns(params), F.to_date("creation_date").alias(RUN_DAY))
+    text = extract.select(*[F.col(c).cast("string").alias(c) for c in BILLING_EXPORT_COLUMNS], RUN_DAY)
+    return billing_export_ledger(text, agencies, params)
+
+
 # ---------------------------------------------------------------- table-level jobs
 
 

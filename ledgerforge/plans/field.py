@@ -16,6 +16,7 @@ from ledgerforge.functions.dates import day_text
 from ledgerforge.operators.conform import attribute_channel, lookup_agency, pad_geography, type_wallet_export
 from ledgerforge.operators.joins import join_on
 from ledgerforge.plans.wallet import as_export_text
+from ledgerforge.schema import RUN_DAY
 from ledgerforge.sources.tables import day_window
 
 FIELD_CHANNEL_TYPE = "PDVL"
@@ -27,22 +28,23 @@ SALE_FIELDS = ["id", "user_id", "created_at", "reference", "customer_phone_numbe
 USER_FIELDS = ["id", "username", "partner"]
 
 
-def join_sellers(sales: DataFrame, users: DataFrame, day: dt.date) -> DataFrame:
-    """Sales made on ``day`` paired with their seller (inner join on ``user_id = id``).
+def join_sellers(sales: DataFrame, users: DataFrame, day: dt.date, last: dt.date | None = None) -> DataFrame:
+    """Sales made on ``day``, or from it to ``last``, paired with their seller (inner join on ``user_id = id``).
 
     The day test sits in the match; sales of other days or without a user vanish.
     The day range reaches the sales scan as pushed filters.
     """
-    day_sales = sales.select(*SALE_FIELDS).where(day_window(F.col("created_at"), day))
+    day_sales = sales.select(*SALE_FIELDS).where(day_window(F.col("created_at"), day, last))
     sellers = users.select(F.col("id").alias("u_id"), "username", "partner")
     joined = join_on(day_sales, sellers, "user_id", "u_id", how="inner")
     return joined.select(*SALE_FIELDS, "username", "partner")
 
 
-def extract_field(sales: DataFrame, users: DataFrame, day: dt.date) -> DataFrame:
-    """One day's partner sales in the field feed's fourteen columns."""
+def extract_field(sales: DataFrame, users: DataFrame, day: dt.date, last: dt.date | None = None) -> DataFrame:
+    """One day's partner sales in the field feed's fourteen columns; for a range up to ``last``, with ``RUN_DAY``."""
     partner = F.col("partner")
-    return join_sellers(sales, users, day).select(
+    run_day = [] if last is None else [F.to_date("created_at").alias(RUN_DAY)]
+    return join_sellers(sales, users, day, last).select(
         day_text(F.col("created_at")).alias("DATE_VENTE"),
         partner.alias("CANAL"),
         F.lit(FIELD_CHANNEL_TYPE).alias("TYPE_CANAL"),
@@ -57,6 +59,7 @@ def extract_field(sales: DataFrame, users: DataFrame, day: dt.date) -> DataFrame
         F.lit(0).cast("bigint").alias("MONTANT_HT"),
         F.col("username").alias("RESPONSABLE_VENTE"),
         F.col("customer_phone_number").alias("CONTACT_CLIENT"),
+        *run_day,
     )
 
 

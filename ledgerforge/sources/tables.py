@@ -25,13 +25,13 @@ def read_day(df: DataFrame, day_column: str, day: dt.date) -> DataFrame:
     return df.where(F.col(day_column) == F.lit(day))
 
 
-def day_window(ts: Column, day: dt.date) -> Column:
-    """``day 00:00 <= ts < day+1 00:00``: a range that reaches the scan as pushed filters.
+def day_window(ts: Column, day: dt.date, last: dt.date | None = None) -> Column:
+    """From ``day`` 00:00 to the end of that day, or of ``last``: a range that reaches the scan as pushed filters.
 
     The bounds are date literals cast to local timestamps, so no time zone enters.
     """
     start = F.lit(day).cast("timestamp_ntz")
-    end = F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
+    end = F.lit((last or day) + dt.timedelta(days=1)).cast("timestamp_ntz")
     return (ts >= start) & (ts < end)
 
 

@@ -17,7 +17,7 @@ from ledgerforge.plans.orders import extract_orders_range, orders_ledger
 from ledgerforge.plans.wallet import as_export_text, extract_wallet_range, wallet_export_ledger
 from ledgerforge.schema import BILLING_EXPORT_SCHEMA, LEDGER_COLUMNS, RUN_DAY
 from ledgerforge.sinks.search import ledger_documents
-from ledgerforge.sources.files import NULL_MARKER, SEPARATOR
+from ledgerforge.sources.files import read_export
 
 BATCH = "batch_id"
 #: Landed files that one micro-batch reads at most; the next batch goes on with the others.
@@ -28,6 +28,11 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def start_writer(writer, available_now: bool, interval: str) -> StreamingQuery:
+    """Start a stream that takes what is there and ends, or goes on at every ``interval``."""
+    return _trigger(writer, available_now, interval).start()
+
+
 def _by_day(ledger: DataFrame) -> DataFrame:
     """Cluster each micro-batch by run day before a day-partitioned sink.
 
@@ -215,29 +220,20 @@ def start_billing_ingest(
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        files = [row.path for row in batch.select("path").collect()]  # files_per_batch at most
+        export = read_export(spark, files, BILLING_EXPORT_SCHEMA).persist()
         try:
-            ledger = billing_export_ledger(batch, agencies, params)
+            ledger = billing_export_ledger(export, agencies, params)
             ledger.write.mode("overwrite").parquet(f"{ledger_path}/{BATCH}={batch_id}")
-            rejects = billing_rejects(batch)
+            rejects = billing_rejects(export)
             rejects.write.mode("overwrite").parquet(f"{quarantine_path}/{BATCH}={batch_id}")
         finally:
-            batch.unpersist()
-
-    files = (
-        spark.readStream.schema(BILLING_EXPORT_SCHEMA)
-        .option("sep", SEPARATOR)
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", NULL_MARKER)
-        .option("multiLine", True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(landing_path)
-    )
-    writer = files.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(ingest)
-    return _trigger(writer, available_now, interval).start()
+            export.unpersist()
+
+    # Only the names of landed files are streamed; each is then read by many tasks.
+    landed = "path string, modificationTime timestamp, length long, content binary"
+    files = spark.readStream.schema(landed).format("binaryFile").option("maxFilesPerTrigger", files_per_batch).load(landing_path)
+    return start_writer(files.select("path").writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(ingest), available_now, interval)
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
