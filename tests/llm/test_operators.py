@@ -267,6 +267,38 @@ def test_spliced_counts_match_whole_texts(docs):
         assert found[i].n_bytes == len((text or "").encode()) and found[i].over_limit == (found[i].n_tokens > 2048)
 
 
+@needs_tokenizers
+def test_words_are_encoded_once_and_add_up_to_whole_texts(monkeypatch):
+    path, rng = os.path.join(TOKENIZERS, "word_bpe_49k.json"), random.Random(3)
+    library = Tokenizer.from_file(path)
+    encoded = []
+
+    class Recorder:
+        def encode(self, text, **options):
+            encoded.append(text)
+            return library.encode(text, **options)
+
+    words = token_counts.WordCounts(Recorder())
+    parts = ["abc", " ", "\n", "\r\n", "'s", "12", "<|endoftext|>", "É", "\u0301", "Σ", "İ", "\x1c", "\x85", "\xa0", "\u3000", "日本", "\U0001f600", "!?"]
+    for _ in range(2000):
+        text = "".join(rng.choices(parts, k=40))
+        assert words.total(text, 30) == len(library.encode(text, add_special_tokens=False))
+    encoded.clear()
+    assert words.total("one two\tTWO one " * 1000, 100) == 4000 and encoded == ["one", "two", "TWO"]
+    monkeypatch.setattr(token_counts, "WORDS", 2)
+    assert words.total("three four five three", 100) == 4 and len(words) <= 2
+
+
+@needs_tokenizers
+def test_tokenizers_that_keep_white_space_count_whole_texts(docs):
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        found = by_id(token_counts.token_counts(docs, file.read()))
+    for i, text in documents().items():
+        assert found[i].n_tokens == len(library.encode(text or "", add_special_tokens=False))
+
+
 @needs_tokenizers
 def test_long_runs_of_white_space_are_encoded_like_the_library():
     ranks = byte_pairs.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
